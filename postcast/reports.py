@@ -18,12 +18,13 @@ from postcast.columns import (
     MID,
     PREDICTIONS,
     QUANTILE_MODEL,
+    CONTENT,
     TARGETS,
     TIME,
     UID,
 )
 from postcast.functions.metric import engagement_weight, passes, total_interactions
-from postcast.operators import audit
+from postcast.operators import audit, features, text_model
 from postcast.operators.baselines import (
     as_count_columns,
     with_blend,
@@ -259,3 +260,44 @@ def submission_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast as submission lines (uid, mid, 'f,c,l')."""
     result, _ = _forecast(spark, data_dir, "forecast")
     return submission_lines(result.predictions)
+
+
+# Features --------------------------------------------------------------------
+
+def text_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve text features of every labelled post."""
+    return features.text_features(labelled(spark, data_dir))
+
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar columns of every distinct posting time, labelled or not."""
+    times = labelled(spark, data_dir).select(TIME).unionByName(unlabelled(spark, data_dir).select(TIME))
+    return features.calendar_features(times)
+
+
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 float features of each validation post (profile over the fit fold)."""
+    _, fit, validation = _folds(spark, data_dir)
+    return features.feature_table(validation, fit).drop(CONTENT)
+
+
+def char_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Character 2- and 3-grams of each distinct labelled text."""
+    return features.char_ngram_table(labelled(spark, data_dir))
+
+
+def hashed_text_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit-length hashed n-gram vectors of each distinct labelled text."""
+    return features.hashed_text_vectors(labelled(spark, data_dir))
+
+
+def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sparse design vectors of the validation posts."""
+    _, fit, validation = _folds(spark, data_dir)
+    return features.design_vectors(features.feature_table(validation, fit))
+
+
+def text_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit-fold design vectors with log targets and engagement weights."""
+    _, fit, _ = _folds(spark, data_dir)
+    return text_model.training_set(fit)

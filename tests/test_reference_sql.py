@@ -34,6 +34,10 @@ REPORTS = {
     "score_by_calendar": reports.score_by_calendar,
     "deviation_breakdown": reports.deviation_breakdown,
     "cold_start_posts": reports.cold_start_posts,
+    "text_features": reports.text_features,
+    "calendar_features": reports.calendar_features,
+    "feature_table": reports.feature_table,
+    "char_ngrams": reports.char_ngrams,
 }
 
 SQL = reference_sql()
