@@ -42,8 +42,10 @@ from postcast.operators.scoring import candidate_columns, candidate_rows, leader
 from postcast.operators.scoring import score, select_model as select_of, with_precision
 from postcast.plans.forecast import export_forecast, final_predictions, run_forecast
 from postcast.session import run_folder
-from postcast.sources.tables import LABELLED_TABLE, UNLABELLED_TABLE, read_table
+from postcast.sources.tables import DELIVERY_TABLE, LABELLED_TABLE, UNLABELLED_TABLE, read_table
+from postcast.sources import delivery, tsv
 from postcast.sources.tsv import submission_lines
+from postcast.plans.ingest import CURATED_COLUMNS, ingest
 
 TRUTH = (UID, MID, TIME, *TARGETS)
 
@@ -301,3 +303,55 @@ def text_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit-fold design vectors with log targets and engagement weights."""
     _, fit, _ = _folds(spark, data_dir)
     return text_model.training_set(fit)
+
+
+# Deliveries ------------------------------------------------------------------
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, DELIVERY_TABLE)
+
+
+def ingest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid delivered records as typed posts, written to the curated table."""
+    folder = run_folder(spark, "ingest")
+    done = ingest(spark, _lines(spark, data_dir), f"{folder}/posts", f"{folder}/quarantine")
+    return done.posts
+
+
+def delivery_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid delivered records with position, line count and first failed rule."""
+    return delivery.rejected_records(delivery.parsed_delivery(_lines(spark, data_dir)))
+
+
+def resolve_parts(spark: SparkSession, data_dir: str, name: str = delivery.DEFAULT_DELIVERY_NAME) -> DataFrame:
+    """The files a delivery name resolves to, with line and record counts."""
+    lines = _lines(spark, data_dir)
+    files = delivery.selected_files(lines, name)
+    delivery.require_files(files, name)
+    chosen = lines.join(files.select(delivery.FILE), delivery.FILE, "left_semi")
+    line_counts = chosen.groupBy(delivery.FILE).agg(F.count(F.lit(1)).alias("line_count"))
+    records = delivery.assemble_records(chosen).groupBy(delivery.FILE).agg(F.count(F.lit(1)).alias("record_count"))
+    return (
+        files.join(line_counts, delivery.FILE, "left").join(records, delivery.FILE, "left")
+        .select(delivery.FILE, F.col("read_order").cast("int"), "line_count",
+                F.coalesce("record_count", F.lit(0)).cast("long").alias("record_count"))
+    )
+
+
+def limit_rows(spark: SparkSession, data_dir: str, n: int = 200_000,
+               name: str = delivery.DEFAULT_DELIVERY_NAME) -> DataFrame:
+    """The first n valid records across the resolved files, in delivery order."""
+    lines = _lines(spark, data_dir)
+    files = delivery.selected_files(lines, name)
+    delivery.require_files(files, name)
+    chosen = lines.join(files.select(delivery.FILE), delivery.FILE, "left_semi")
+    posts = delivery.valid_posts(delivery.parsed_delivery(chosen))
+    ordered = posts.join(files, delivery.FILE).orderBy("read_order", delivery.LINE_NO).limit(int(n))
+    return ordered.select(*CURATED_COLUMNS)
+
+
+def export_posts_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled posts as headerless TSV records in the delivery dialect (also written)."""
+    records = tsv.posts_as_records(read_table(spark, data_dir, LABELLED_TABLE))
+    tsv.write_lines(records, "record", f"{run_folder(spark, 'export')}/posts")
+    return records

@@ -126,7 +126,7 @@ def assemble_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -
     ordered = Window.partitionBy(FILE, "_block").orderBy(LINE_NO).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     multi = multi.withColumn("_first", F.max(start_line).over(ordered))
     carried = (
-        states.where(starts).groupBy(FILE, "_block").agg(F.max(LINE_NO).alias("_last_start"))
+        states.groupBy(FILE, "_block").agg(F.max(start_line).alias("_last_start"))
         .withColumn(
             "_carried",
             F.max("_last_start").over(Window.partitionBy(FILE).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)),
