@@ -24,7 +24,7 @@ from postcast.columns import (
     UID,
 )
 from postcast.functions.metric import engagement_weight, passes, total_interactions
-from postcast.operators import audit, features, text_model
+from postcast.operators import audit, features, submissions, text_model
 from postcast.operators.baselines import (
     as_count_columns,
     with_blend,
@@ -42,7 +42,7 @@ from postcast.operators.scoring import candidate_columns, candidate_rows, leader
 from postcast.operators.scoring import score, select_model as select_of, with_precision
 from postcast.plans.forecast import export_forecast, final_predictions, run_forecast
 from postcast.session import run_folder
-from postcast.sources.tables import DELIVERY_TABLE, LABELLED_TABLE, UNLABELLED_TABLE, read_table
+from postcast.sources.tables import DELIVERY_TABLE, LABELLED_TABLE, SUBMISSION_TABLE, UNLABELLED_TABLE, read_table
 from postcast.sources import delivery, tsv
 from postcast.sources.tsv import submission_lines
 from postcast.plans.ingest import CURATED_COLUMNS, ingest
@@ -355,3 +355,55 @@ def export_posts_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     records = tsv.posts_as_records(read_table(spark, data_dir, LABELLED_TABLE))
     tsv.write_lines(records, "record", f"{run_folder(spark, 'export')}/posts")
     return records
+
+
+# Submitted runs --------------------------------------------------------------
+
+def _submitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, SUBMISSION_TABLE)
+
+
+def parse_submission_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each submitted line with its three parsed counts and a validity flag."""
+    return submissions.parse_submission_lines(_submitted(spark, data_dir))
+
+
+def validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per submitted run: malformed, repeated, missing and unknown posts."""
+    _, _, validation = _folds(spark, data_dir)
+    return submissions.validate_submissions(_submitted(spark, data_dir), validation)
+
+
+def score_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both weighted scores of each accepted run; nulls for refused runs."""
+    _, _, validation = _folds(spark, data_dir)
+    return submissions.score_submissions(_submitted(spark, data_dir), validation)
+
+
+def submission_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted runs ranked by indicator score."""
+    return submissions.submission_leaderboard(score_submissions(spark, data_dir))
+
+
+# Data audits -----------------------------------------------------------------
+
+def data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and shape of the fit, validation and unlabelled sets."""
+    _, fit, validation = _folds(spark, data_dir)
+    return audit.data_profile(fit, validation, unlabelled(spark, data_dir))
+
+
+def post_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled post ids on several rows: exact repeats against differing versions."""
+    return audit.post_key_audit(read_table(spark, data_dir, LABELLED_TABLE))
+
+
+def engagement_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean engagement and zero share of labelled posts by weekday and hour."""
+    return audit.engagement_by_hour(labelled(spark, data_dir))
+
+
+def top_engagement_users(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The k fit-fold authors with the most interactions."""
+    _, fit, _ = _folds(spark, data_dir)
+    return audit.top_engagement_users(fit, k)

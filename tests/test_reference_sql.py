@@ -38,6 +38,14 @@ REPORTS = {
     "calendar_features": reports.calendar_features,
     "feature_table": reports.feature_table,
     "char_ngrams": reports.char_ngrams,
+    "parse_submission_lines": reports.parse_submission_lines,
+    "validate_submissions": reports.validate_submissions,
+    "score_submissions": reports.score_submissions,
+    "submission_leaderboard": reports.submission_leaderboard,
+    "data_profile": reports.data_profile,
+    "post_key_audit": reports.post_key_audit,
+    "engagement_by_hour": reports.engagement_by_hour,
+    "top_engagement_users": reports.top_engagement_users,
 }
 
 SQL = reference_sql()
