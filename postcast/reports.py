@@ -24,9 +24,11 @@ from postcast.columns import (
     UID,
 )
 from postcast.functions.metric import engagement_weight, passes, total_interactions
-from postcast.operators import audit, features, submissions, text_model
+from postcast.operators import audit, features, profiles, submissions, text_model
+from postcast.plans import grids
 from postcast.operators.baselines import (
     as_count_columns,
+    quantile_prediction_columns,
     with_blend,
     with_mean_prediction,
     with_quantile_prediction,
@@ -42,7 +44,15 @@ from postcast.operators.scoring import candidate_columns, candidate_rows, leader
 from postcast.operators.scoring import score, select_model as select_of, with_precision
 from postcast.plans.forecast import export_forecast, final_predictions, run_forecast
 from postcast.session import run_folder
-from postcast.sources.tables import DELIVERY_TABLE, LABELLED_TABLE, SUBMISSION_TABLE, UNLABELLED_TABLE, read_table
+from postcast.sources.tables import (
+    DELIVERY_TABLE,
+    LABELLED_TABLE,
+    SUBMISSION_TABLE,
+    UNLABELLED_TABLE,
+    first_rows,
+    read_in_stored_order,
+    read_table,
+)
 from postcast.sources import delivery, tsv
 from postcast.sources.tsv import submission_lines
 from postcast.plans.ingest import CURATED_COLUMNS, ingest
@@ -407,3 +417,75 @@ def top_engagement_users(spark: SparkSession, data_dir: str, k: int = 100) -> Da
     """The k fit-fold authors with the most interactions."""
     _, fit, _ = _folds(spark, data_dir)
     return audit.top_engagement_users(fit, k)
+
+
+# Grids and backtests ---------------------------------------------------------
+
+def backtest_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both candidates scored at four monthly cutoffs, with the winner of each."""
+    return grids.backtest_cutoffs(labelled(spark, data_dir))
+
+
+def recipe_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled recent-quantile scores over quantile levels and look-back lengths."""
+    _, fit, validation = _folds(spark, data_dir)
+    return grids.recipe_grid(validation, fit)
+
+
+def scale_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent-quantile scores over forward and comment calibration scales."""
+    _, fit, validation = _folds(spark, data_dir)
+    return grids.scale_grid(validation, fit)
+
+
+def blend_weight_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of blends of the two history candidates, weights 0 to 1 by 0.05."""
+    _, fit, validation = _folds(spark, data_dir)
+    return grids.blend_weight_grid(validation, fit)
+
+
+# Approximate statistics ------------------------------------------------------
+
+def approx_user_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-author 0.58 quantiles of the recent fit-fold slice from bounded sketches."""
+    _, fit, _ = _folds(spark, data_dir)
+    return profiles.approx_user_quantiles(recent_slice(fit), 0.58)
+
+
+def approx_profile_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-author approximate medians over the fit fold, exact post counts."""
+    _, fit, _ = _folds(spark, data_dir)
+    return profiles.approx_profile_medians(fit)
+
+
+def approx_validation_score(spark: SparkSession, data_dir: str, fraction: float = 0.1,
+                            seed: int | None = None) -> DataFrame:
+    """The mean baseline's indicator score estimated on a Bernoulli sample of
+    validation rows (each kept with probability ``fraction``)."""
+    _, fit, validation = _folds(spark, data_dir)
+    rows = validation.select(*TRUTH)
+    if fraction < 1.0:
+        rows = rows.sample(withReplacement=False, fraction=float(fraction), seed=seed)
+    scored = score(with_mean_prediction(rows, fit), "indicator")
+    return scored.select(F.lit(float(fraction)).alias("fraction"), "precision",
+                         F.col("total_posts").alias("sampled_posts"))
+
+
+def approx_recent_quantile_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent-quantile predictions of validation posts from approximate quantiles."""
+    _, fit, validation = _folds(spark, data_dir)
+    stats = profiles.approx_user_quantiles(recent_slice(fit), 0.58)
+    joined = validation.select(UID, MID).join(stats, UID, "left")
+    return as_count_columns(joined.withColumns(quantile_prediction_columns(None)))
+
+
+# The capped smoke run ----------------------------------------------------------
+
+def smoke_forecast(spark: SparkSession, data_dir: str, n_train: int = 200_000,
+                   n_predict: int = 50_000) -> DataFrame:
+    """The forecast on the first rows of each table, in stored order."""
+    raw_l = first_rows(read_in_stored_order(spark, data_dir, LABELLED_TABLE), n_train)
+    raw_u = first_rows(read_in_stored_order(spark, data_dir, UNLABELLED_TABLE), n_predict)
+    result = run_forecast(load_labelled_posts(raw_l), load_unlabelled_posts(raw_u))
+    export_forecast(spark, result, run_folder(spark, "smoke_forecast"))
+    return result.predictions

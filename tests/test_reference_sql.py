@@ -46,6 +46,13 @@ REPORTS = {
     "post_key_audit": reports.post_key_audit,
     "engagement_by_hour": reports.engagement_by_hour,
     "top_engagement_users": reports.top_engagement_users,
+    "backtest_cutoffs": reports.backtest_cutoffs,
+    "recipe_grid": reports.recipe_grid,
+    "scale_grid": reports.scale_grid,
+    "blend_weight_grid": reports.blend_weight_grid,
+    "forecast": reports.forecast,
+    "submission_export": reports.submission_export,
+    "smoke_forecast": reports.smoke_forecast,
 }
 
 SQL = reference_sql()
