@@ -25,7 +25,7 @@ from postcast.columns import (
 )
 from postcast.functions.metric import engagement_weight, passes, total_interactions
 from postcast.operators import audit, features, profiles, submissions, text_model
-from postcast.plans import grids
+from postcast.plans import grids, refresh
 from postcast.operators.baselines import (
     as_count_columns,
     quantile_prediction_columns,
@@ -489,3 +489,11 @@ def smoke_forecast(spark: SparkSession, data_dir: str, n_train: int = 200_000,
     result = run_forecast(load_labelled_posts(raw_l), load_unlabelled_posts(raw_u))
     export_forecast(spark, result, run_folder(spark, "smoke_forecast"))
     return result.predictions
+
+
+def profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fit-fold author profile upserted with the delivered fit-period posts."""
+    _, fit, _ = _folds(spark, data_dir)
+    delivered = fit_fold(delivery.valid_posts(delivery.parsed_delivery(_lines(spark, data_dir))))
+    store = f"{run_folder(spark, 'profile_refresh')}/profile"
+    return refresh.upsert_profile(spark, store, fit, delivered)

@@ -53,6 +53,11 @@ REPORTS = {
     "forecast": reports.forecast,
     "submission_export": reports.submission_export,
     "smoke_forecast": reports.smoke_forecast,
+    "profile_refresh": reports.profile_refresh,
+    "ingest_delivery": reports.ingest_delivery,
+    "delivery_rejects": reports.delivery_rejects,
+    "resolve_parts": reports.resolve_parts,
+    "limit_rows": reports.limit_rows,
 }
 
 SQL = reference_sql()
