@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postcast.columns import COMMENT, FORWARD, LIKE, TARGETS, UID
+from postcast.columns import COMMENT, FORWARD, LIKE, PROFILE_COLUMNS, TARGETS, UID
 from postcast.functions.metric import total_interactions
 
 QUANTILE_COLUMNS = ("forward_q", "comment_q", "like_q")
@@ -45,6 +45,41 @@ def user_profile(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+PROFILE_SOURCES = (FORWARD, COMMENT, LIKE, "total")
+
+
+def profile_histogram(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Value histogram of the three counts and their total per non-null author."""
+    rows = _with_total(history.where(F.col(UID).isNotNull()))
+    return value_histogram(rows, [*by, UID], PROFILE_SOURCES)
+
+
+def profile_from_histogram(hist: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The :func:`user_profile` columns computed from a :func:`profile_histogram`.
+
+    Sums are taken as exact integers and divided once, so the means equal
+    those computed from the rows themselves.
+    """
+    keys = [*by, UID]
+    n = F.col("_n")
+    value = F.col("_v").cast("long")
+
+    def of(k: int, expr: F.Column) -> F.Column:
+        return F.when(F.col("_k") == k, expr)
+
+    stats = hist.groupBy(*keys).agg(
+        F.sum(of(0, n)).alias("uid_post_count"),
+        *[(F.sum(of(k, value * n)) / F.sum(of(k, n))).alias(f"uid_{name}_mean")
+          for k, name in enumerate(("forward", "comment", "like", "total"))],
+        *[F.max(of(k, value)).cast("int").alias(f"uid_{name}_max") for k, name in enumerate(("forward", "comment", "like"))],
+        (F.sum(of(3, F.when(value > 0, n).otherwise(0))) / F.sum(of(3, n))).alias("uid_nonzero_rate"),
+    )
+    medians = quantiles_from_histogram(
+        hist, keys, [0.5], [f"uid_{name}_median" for name in ("forward", "comment", "like", "total")]
+    ).drop("q")
+    return stats.join(medians, keys).select(*by, UID, *PROFILE_COLUMNS)
+
+
 def user_means(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Only the per-author means of the three counts (what the mean baseline needs)."""
     rows = history.where(F.col(UID).isNotNull())
@@ -55,20 +90,28 @@ def user_means(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str],
-                    quantiles: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """Interpolated quantiles per group, for several levels in one pass.
+def value_histogram(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """(keys, _k, _v, _n): how often each value occurs per group and column.
 
-    For n sorted values v0..v(n-1) of a group and level q, h = (n - 1) q and the
-    result is v(floor h) + (h - floor h) (v(ceil h) - v(floor h)). Returns one
-    row per group and level, with a ``q`` column and one column per input.
+    ``_k`` is the column's position in ``columns``. The aggregate combines
+    map-side, so a heavy group ships one row per distinct value.
     """
-    keys = list(keys)
     entries = F.array(
         *[F.struct(F.lit(i).alias("_k"), F.col(c).cast("double").alias("_v")) for i, c in enumerate(columns)]
     )
     stacked = rows.select(*keys, F.inline(entries))
-    hist = stacked.groupBy(*keys, "_k", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    return stacked.groupBy(*keys, "_k", "_v").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def quantiles_from_histogram(hist: DataFrame, keys: Sequence[str], quantiles: Sequence[float],
+                             names: Sequence[str]) -> DataFrame:
+    """Interpolated quantiles per group from a :func:`value_histogram`.
+
+    For n sorted values v0..v(n-1) of a group and level q, h = (n - 1) q and the
+    result is v(floor h) + (h - floor h) (v(ceil h) - v(floor h)). Returns one
+    row per group and level, with a ``q`` column and one column per name.
+    """
+    keys = list(keys)
     group = Window.partitionBy(*keys, "_k")
     running = group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = hist.select(
@@ -98,6 +141,12 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
     )
 
 
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str],
+                    quantiles: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Interpolated quantiles of ``columns`` per group, for several levels in one pass."""
+    return quantiles_from_histogram(value_histogram(rows, keys, columns), keys, quantiles, names)
+
+
 def user_quantiles(recent: DataFrame, quantile: float, by: Sequence[str] = ()) -> DataFrame:
     """Per non-null author: the ``quantile`` of each count (forward_q, ...)."""
     rows = recent.where(F.col(UID).isNotNull())

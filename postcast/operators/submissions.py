@@ -28,58 +28,70 @@ def parse_submission_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def validate_submissions(lines: DataFrame, validation: DataFrame) -> DataFrame:
-    """Per run: lines, malformed lines, repeated, missing and unknown posts.
+def post_line_counts(parsed: DataFrame) -> DataFrame:
+    """Per run and mid: lines, malformed lines and the (single) line's counts.
 
-    Truth posts are the distinct non-null mids of the validation fold. Lines
-    are first reduced to one row per (run, mid), so the join with the truth
-    posts is one row per distinct pair.
+    This summary is all the checks need, so lines are reduced to it first; a
+    stream keeps it as its state.
     """
-    parsed = parse_submission_lines(lines)
-    truth = validation.where(F.col(MID).isNotNull()).select(MID).distinct()
-    truth_posts = truth.select(F.count(F.lit(1))).scalar()
-    per_line = parsed.groupBy(RUN).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col(MID).isNull() | ~F.col("valid")).alias("malformed_lines"),
+    malformed = F.col(MID).isNull() | ~F.col("valid")
+    return parsed.groupBy(RUN, MID).agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count_if(malformed).alias("_malformed"),
+        *[F.max(t).alias(p) for t, p in zip(TARGETS, PREDICTIONS)],
     )
-    per_post = parsed.where(F.col(MID).isNotNull()).groupBy(RUN, MID).agg(F.count(F.lit(1)).alias("_n"))
-    flagged = per_post.join(truth.withColumn("_truth", F.lit(True)), MID, "left")
+
+
+def truth_posts(validation: DataFrame) -> DataFrame:
+    """Distinct non-null post ids of the validation fold."""
+    return validation.where(F.col(MID).isNotNull()).select(MID).distinct()
+
+
+def verdicts(counts: DataFrame, truth: DataFrame) -> DataFrame:
+    """Per run: lines, malformed lines, repeated, missing and unknown posts, acceptance."""
+    total_truth = truth.select(F.count(F.lit(1))).scalar()
+    flagged = counts.join(truth.withColumn("_truth", F.lit(True)), MID, "left")
+    has_mid = F.col(MID).isNotNull()
     per_run = flagged.groupBy(RUN).agg(
-        F.count_if(F.col("_n") >= 2).alias("repeated_posts"),
-        F.count_if(F.col("_truth").isNotNull()).alias("_matched"),
-        F.count_if(F.col("_truth").isNull()).alias("unknown_posts"),
-    )
-    out = per_line.join(per_run, RUN, "left").select(
-        RUN, "lines", "malformed_lines",
-        F.coalesce("repeated_posts", F.lit(0)).cast("long").alias("repeated_posts"),
-        (truth_posts - F.coalesce("_matched", F.lit(0))).cast("long").alias("missing_posts"),
-        F.coalesce("unknown_posts", F.lit(0)).cast("long").alias("unknown_posts"),
+        F.sum("_lines").alias("lines"),
+        F.sum("_malformed").alias("malformed_lines"),
+        F.count_if(has_mid & (F.col("_lines") >= 2)).alias("repeated_posts"),
+        (total_truth - F.count_if(F.col("_truth").isNotNull())).alias("missing_posts"),
+        F.count_if(has_mid & F.col("_truth").isNull()).alias("unknown_posts"),
     )
     checks = ["malformed_lines", "repeated_posts", "missing_posts", "unknown_posts"]
     accepted = F.lit(True)
     for c in checks:
         accepted = accepted & (F.col(c) == 0)
-    return out.withColumn("accepted", accepted)
+    return per_run.select(RUN, *[F.col(c).cast("long").alias(c) for c in ["lines", *checks]], accepted.alias("accepted"))
 
 
-def score_submissions(lines: DataFrame, validation: DataFrame) -> DataFrame:
+def run_scores(counts: DataFrame, validation: DataFrame) -> DataFrame:
     """Per run: acceptance and, for accepted runs, both weighted scores.
 
     Every validation row with a mid is scored against the run's line for that
     mid (an accepted run has exactly one). Refused runs get null scores.
     """
-    verdicts = validate_submissions(lines, validation)
-    accepted = verdicts.where("accepted").select(RUN)
-    parsed = parse_submission_lines(lines).join(accepted, RUN, "left_semi")
-    preds = parsed.select(RUN, MID, *[F.col(t).alias(p) for t, p in zip(TARGETS, PREDICTIONS)])
+    judged = verdicts(counts, truth_posts(validation))
+    accepted = counts.join(judged.where("accepted").select(RUN), RUN, "left_semi")
     truth = validation.where(F.col(MID).isNotNull()).select(MID, *TARGETS)
-    scored = with_precision(truth.join(preds, MID))
+    scored = with_precision(truth.join(accepted.select(RUN, MID, *PREDICTIONS), MID))
     scores = scored.groupBy(RUN).agg(*score_aggregates(F.col("precision"), F.col("weight")))
-    return verdicts.select(RUN, "accepted").join(scores, RUN, "left").select(
+    return judged.select(RUN, "accepted").join(scores, RUN, "left").select(
         RUN, "accepted", "indicator_precision", "math_sign_precision", "passed_posts", "total_posts"
     )
 
 
+def validate_submissions(lines: DataFrame, validation: DataFrame) -> DataFrame:
+    """Per run: malformed, repeated, missing and unknown posts against the truth posts."""
+    return verdicts(post_line_counts(parse_submission_lines(lines)), truth_posts(validation))
+
+
+def score_submissions(lines: DataFrame, validation: DataFrame) -> DataFrame:
+    """Both weighted scores of each accepted run; nulls for refused runs."""
+    return run_scores(post_line_counts(parse_submission_lines(lines)), validation)
+
+
 def submission_leaderboard(scores: DataFrame) -> DataFrame:
     """Accepted runs ranked by indicator score, ties by run name.
 

@@ -11,15 +11,12 @@ delivery writes the same table again.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postcast.columns import TARGETS, TIME, UID
 from postcast.operators.profiles import user_profile
-
-_VERSION = re.compile(r"version=(\d+)$")
+from postcast.sources import versions
 
 
 def refreshed_profile(stored: DataFrame, history: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -32,31 +29,16 @@ def refreshed_profile(stored: DataFrame, history: DataFrame, delivered: DataFram
     return kept.unionByName(recomputed.select(*stored.columns))
 
 
-def _versions(spark: SparkSession, store: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(store)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        match = _VERSION.search(status.getPath().getName())
-        if match and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(match.group(1)))
-    return sorted(found)
-
-
 def latest_profile(spark: SparkSession, store: str) -> DataFrame | None:
-    versions = _versions(spark, store)
-    return spark.read.parquet(f"{store}/version={versions[-1]}") if versions else None
+    return versions.latest(spark, store)
 
 
 def save_profile(spark: SparkSession, store: str, profile: DataFrame) -> DataFrame:
     """Write ``profile`` as the next version of the store and return it, read back."""
-    versions = _versions(spark, store)
-    target = f"{store}/version={(versions[-1] + 1) if versions else 1}"
-    profile.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    found = versions.versions(spark, store)
+    number = (found[-1] + 1) if found else 1
+    versions.write_version(profile, store, number)
+    return spark.read.parquet(versions.version_path(store, number))
 
 
 def upsert_profile(spark: SparkSession, store: str, history: DataFrame, delivered: DataFrame) -> DataFrame:

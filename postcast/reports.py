@@ -26,6 +26,7 @@ from postcast.columns import (
 from postcast.functions.metric import engagement_weight, passes, total_interactions
 from postcast.operators import audit, features, profiles, submissions, text_model
 from postcast.plans import grids, refresh
+from postcast.streaming import jobs as streams
 from postcast.operators.baselines import (
     as_count_columns,
     quantile_prediction_columns,
@@ -52,6 +53,7 @@ from postcast.sources.tables import (
     first_rows,
     read_in_stored_order,
     read_table,
+    table_path,
 )
 from postcast.sources import delivery, tsv
 from postcast.sources.tsv import submission_lines
@@ -497,3 +499,64 @@ def profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = fit_fold(delivery.valid_posts(delivery.parsed_delivery(_lines(spark, data_dir))))
     store = f"{run_folder(spark, 'profile_refresh')}/profile"
     return refresh.upsert_profile(spark, store, fit, delivered)
+
+
+# Streams -----------------------------------------------------------------------
+
+def _run_stream(spark: SparkSession, job: str, start) -> str:
+    """Run a stream over everything available, then stop; returns its output folder."""
+    folder = run_folder(spark, job)
+    query = start(f"{folder}/out", f"{folder}/checkpoint")
+    query.awaitTermination()
+    return f"{folder}/out"
+
+
+def _post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.file_stream(spark, table_path(data_dir, LABELLED_TABLE), streams.RAW_POST_SCHEMA, 1)
+
+
+def stream_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-author statistics kept current as labelled posts stream in."""
+    out = _run_stream(spark, "stream_user_profile",
+                      lambda o, c: streams.user_profile_stream(_post_stream(spark, data_dir), o, c))
+    return streams.published(spark, out)
+
+
+def stream_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily post and interaction totals kept current as posts stream in."""
+    out = _run_stream(spark, "stream_daily_engagement",
+                      lambda o, c: streams.daily_engagement_stream(_post_stream(spark, data_dir), o, c))
+    return streams.published(spark, out)
+
+
+def stream_validation_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running weighted score of the mean baseline as validation posts stream in."""
+    _, fit, _ = _folds(spark, data_dir)
+    means = profiles.user_means(fit)
+    out = _run_stream(spark, "stream_validation_score",
+                      lambda o, c: streams.validation_score_stream(_post_stream(spark, data_dir), means, o, c))
+    return streams.published(spark, out)
+
+
+def stream_recent_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-author recent 0.58 quantiles kept current as posts stream in."""
+    out = _run_stream(spark, "stream_recent_quantiles",
+                      lambda o, c: streams.recent_quantiles_stream(_post_stream(spark, data_dir), o, c))
+    return streams.published(spark, out)
+
+
+def stream_submission_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts and scores of submitted runs as their lines stream in."""
+    _, _, validation = _folds(spark, data_dir)
+    source = streams.file_stream(spark, table_path(data_dir, SUBMISSION_TABLE), streams.SUBMISSION_SCHEMA, 1)
+    out = _run_stream(spark, "stream_submission_scores",
+                      lambda o, c: streams.submission_scores_stream(source, validation, o, c))
+    return streams.published(spark, out)
+
+
+def stream_ingest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered records assembled, checked and stored as their lines stream in."""
+    source = streams.file_stream(spark, table_path(data_dir, DELIVERY_TABLE), streams.LINE_SCHEMA, 1)
+    out = _run_stream(spark, "stream_ingest_delivery", lambda o, c: streams.delivery_stream(source, o, c))
+    streams.flush_pending(spark, out)
+    return streams.delivered_posts(spark, out)

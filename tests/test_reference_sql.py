@@ -58,6 +58,12 @@ REPORTS = {
     "delivery_rejects": reports.delivery_rejects,
     "resolve_parts": reports.resolve_parts,
     "limit_rows": reports.limit_rows,
+    "stream_user_profile": reports.stream_user_profile,
+    "stream_recent_quantiles": reports.stream_recent_quantiles,
+    "stream_validation_score": reports.stream_validation_score,
+    "stream_submission_scores": reports.stream_submission_scores,
+    "stream_ingest_delivery": reports.stream_ingest_delivery,
+    "stream_daily_engagement": reports.stream_daily_engagement,
 }
 
 SQL = reference_sql()
