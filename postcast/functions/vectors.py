@@ -1,0 +1,28 @@
+"""Building MLlib sparse vectors from (index, value) entry arrays.
+
+Spark SQL has no vector constructor, so this one conversion is a small
+row-level helper; everything around it stays in built-in expressions. The
+module is serialised by value with the tasks.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def entries_to_vector(entries: Column, size: int) -> Column:
+    """array<struct<index, value>> (ascending, distinct indices) -> SparseVector."""
+
+    def build(items):
+        items = items or []
+        return SparseVector(size, [e[0] for e in items], [e[1] for e in items])
+
+    return F.udf(build, VectorUDT())(entries)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,11 +9,15 @@ the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postcast.columns import (
     DEFAULT_BLEND_WEIGHT,
+    DEFAULT_CUTOFF,
     MEAN_MODEL,
     MID,
     PREDICTIONS,
@@ -25,7 +29,7 @@ from postcast.columns import (
 )
 from postcast.functions.metric import engagement_weight, passes, total_interactions
 from postcast.operators import audit, features, profiles, submissions, text_model
-from postcast.plans import grids, refresh
+from postcast.plans import grids, refresh, text_forecast
 from postcast.streaming import jobs as streams
 from postcast.operators.baselines import (
     as_count_columns,
@@ -44,7 +48,7 @@ from postcast.operators.profiles import user_quantiles
 from postcast.operators.scoring import candidate_columns, candidate_rows, leaderboard as board_of
 from postcast.operators.scoring import score, select_model as select_of, with_precision
 from postcast.plans.forecast import export_forecast, final_predictions, run_forecast
-from postcast.session import run_folder
+from postcast.session import run_folder, shared_dir
 from postcast.sources.tables import (
     DELIVERY_TABLE,
     LABELLED_TABLE,
@@ -560,3 +564,53 @@ def stream_ingest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _run_stream(spark, "stream_ingest_delivery", lambda o, c: streams.delivery_stream(source, o, c))
     streams.flush_pending(spark, out)
     return streams.delivered_posts(spark, out)
+
+
+# Text model ----------------------------------------------------------------------
+
+def _model_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the text models fitted on ``data_dir`` are stored (one per input)."""
+    key = hashlib.sha1(f"{os.path.abspath(data_dir)}|{DEFAULT_CUTOFF}".encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/text_models/{key}"
+
+
+def text_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three weighted Huber regressions of log counts (stored for prediction)."""
+    _, fit, _ = _folds(spark, data_dir)
+    fits = text_model.fitted_models(spark, text_model.training_set(fit), _model_folder(spark, data_dir))
+    return text_model.fits_frame(spark, fits)
+
+
+def _text_forecast(spark: SparkSession, data_dir: str):
+    return text_forecast.run_text_forecast(
+        labelled(spark, data_dir), unlabelled(spark, data_dir), _model_folder(spark, data_dir)
+    )
+
+
+def text_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text-model counts for validation and unlabelled posts."""
+    result = _text_forecast(spark, data_dir)
+    prefix = text_forecast.TEXT_PREFIX
+    return text_forecast.counts_of(result.validation, prefix, "validation").unionByName(
+        text_forecast.counts_of(result.unlabelled, prefix, "unlabelled"))
+
+
+def text_blend_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The better history baseline blended 0.65 to 0.35 with the text-model counts."""
+    result = _text_forecast(spark, data_dir)
+    return text_forecast.counts_of(result.validation, "b_", "validation").unionByName(
+        text_forecast.counts_of(result.unlabelled, "b_", "unlabelled"))
+
+
+def text_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation scores of the text blend, the text model and the selected baseline."""
+    return text_forecast.score_table(_text_forecast(spark, data_dir))
+
+
+def forecast_with_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast with the text blend as a third candidate."""
+    result = _text_forecast(spark, data_dir)
+    out = text_forecast.final_output(result)
+    folder = run_folder(spark, "forecast_with_text")
+    tsv.write_submission(tsv.submission_lines(out), f"{folder}/submission")
+    return out
