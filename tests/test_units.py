@@ -182,7 +182,7 @@ def _murmur3_32(data: bytes, seed: int = 0) -> int:
 def test_hashed_vectors_match_a_scalar_hash(spark):
     texts = ["a😀股b", "hello  world", "[哈哈]转发#话题#", "x", "", "ab" * 300]
     df = spark.createDataFrame([(t,) for t in texts], "content string")
-    got = {r.content: [(e.index, e.value) for e in r.vector] for r in hashed_text_vectors(df).collect()}
+    got = {r.content: [(e["index"], e["value"]) for e in r.vector] for r in hashed_text_vectors(df).collect()}
     ngrams = {r.c: r.g for r in df.select(F.col("content").alias("c"), char_ngrams(F.col("content")).alias("g")).collect()}
     for text in texts:
         counts = Counter(abs(_murmur3_32(g.encode("utf-8"))) % 65536 for g in ngrams[text])
@@ -214,6 +214,7 @@ def test_scores_do_not_depend_on_partitioning(spark, sf01):
     a = sorted(tuple(r) for r in leaderboard(candidate_rows(validation, fit)).collect())
     b = sorted(tuple(r) for r in leaderboard(candidate_rows(validation.repartition(13), fit.repartition(3))).collect())
     assert a == b
+    assert len(a) == 2
 
 
 def test_signed_score_is_indicator_plus_ties(spark, sf01):
@@ -238,9 +239,11 @@ def test_validation_labels_do_not_change_predictions(spark, sf01):
     posts_ = load_labelled(read_table(spark, sf01, "train_posts"))
     fit, validation = fit_fold(posts_), validation_fold(posts_)
     shuffled = validation.withColumn("forward_count", F.col("forward_count") + 7)
-    a = sorted(tuple(r) for r in candidate_rows(validation, fit).select("mid", "model", "pred_forward").collect())
-    b = sorted(tuple(r) for r in candidate_rows(shuffled, fit).select("mid", "model", "pred_forward").collect())
-    assert a == b
+    def rows(frame):
+        picked = candidate_rows(frame, fit).select("mid", "model", "pred_forward").collect()
+        return sorted((tuple(r) for r in picked), key=lambda r: tuple("" if v is None else str(v) for v in r))
+
+    assert rows(validation) == rows(shuffled)
 
 
 def test_approximate_quantiles_respect_the_rank_bound(spark, sf01):
