@@ -1,16 +1,15 @@
 """Per-author history statistics and quantiles.
 
-Exact quantiles are computed from value histograms: rows are first reduced to
-(author, target, value, count) with a partial (map-side) aggregate, so a
-heavy author contributes one row per distinct value instead of one per post.
-Ranks are then running sums of the counts within each author and target.
+Exact medians and quantiles use Spark's exact percentile aggregate, whose
+buffer is a value-to-count map: partial aggregation merges it map-side, so a
+heavy author ships one entry per distinct value instead of one per post.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postcast.columns import COMMENT, FORWARD, LIKE, PROFILE_COLUMNS, TARGETS, UID
@@ -103,48 +102,41 @@ def value_histogram(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
     return stacked.groupBy(*keys, "_k", "_v").agg(F.count(F.lit(1)).alias("_n"))
 
 
-def quantiles_from_histogram(hist: DataFrame, keys: Sequence[str], quantiles: Sequence[float],
-                             names: Sequence[str]) -> DataFrame:
-    """Interpolated quantiles per group from a :func:`value_histogram`.
+def _levels(quantiles: Sequence[float]) -> F.Column:
+    return F.array(*[F.lit(float(q)) for q in quantiles])
+
+
+def _by_level(grouped: DataFrame, keys: Sequence[str], quantiles: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """One row per group and level from per-column arrays of quantiles."""
+    levels = F.arrays_zip(_levels(quantiles).alias("q"), *[F.col(n).alias(n) for n in names])
+    return grouped.select(*keys, F.inline(levels))
+
+
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str],
+                    quantiles: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Interpolated quantiles of ``columns`` per group, for several levels at once.
 
     For n sorted values v0..v(n-1) of a group and level q, h = (n - 1) q and the
-    result is v(floor h) + (h - floor h) (v(ceil h) - v(floor h)). Returns one
-    row per group and level, with a ``q`` column and one column per name.
+    result interpolates linearly between v(floor h) and v(ceil h). The exact
+    percentile aggregate keeps a value-to-count map per group and merges the
+    maps map-side first, so a heavy group costs one entry per distinct value.
+    Returns one row per group and level, with a ``q`` column.
     """
-    keys = list(keys)
-    group = Window.partitionBy(*keys, "_k")
-    running = group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = hist.select(
-        *keys, "_k", "_v",
-        (F.sum("_n").over(running) - F.col("_n")).alias("_first"),
-        (F.sum("_n").over(running) - 1).alias("_last"),
-        F.sum("_n").over(group).alias("_size"),
-    )
-    levels = F.explode(F.array(*[F.lit(float(q)) for q in quantiles])).alias("q")
-    ranked = ranked.select("*", levels).withColumn("_h", (F.col("_size") - 1) * F.col("q"))
-    ranked = ranked.withColumn("_lo", F.floor("_h")).withColumn("_up", F.ceil("_h"))
-
-    def covers(rank: str) -> F.Column:
-        return (F.col(rank) >= F.col("_first")) & (F.col(rank) <= F.col("_last"))
-
-    picked = ranked.groupBy(*keys, "_k", "q").agg(
-        F.max(F.when(covers("_lo"), F.col("_v"))).alias("_vlo"),
-        F.max(F.when(covers("_up"), F.col("_v"))).alias("_vup"),
-        F.max("_h").alias("_h"),
-        F.max("_lo").alias("_lo"),
-    )
-    picked = picked.withColumn(
-        "_value", F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vup") - F.col("_vlo"))
-    )
-    return picked.groupBy(*keys, "q").agg(
-        *[F.max(F.when(F.col("_k") == i, F.col("_value"))).alias(name) for i, name in enumerate(names)]
+    grouped = rows.groupBy(*keys).agg(
+        *[F.percentile(F.col(c).cast("double"), _levels(quantiles)).alias(n) for c, n in zip(columns, names)]
     )
+    return _by_level(grouped, keys, quantiles, names)
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str],
-                    quantiles: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """Interpolated quantiles of ``columns`` per group, for several levels in one pass."""
-    return quantiles_from_histogram(value_histogram(rows, keys, columns), keys, quantiles, names)
+def quantiles_from_histogram(hist: DataFrame, keys: Sequence[str], quantiles: Sequence[float],
+                             names: Sequence[str]) -> DataFrame:
+    """The same quantiles from a :func:`value_histogram` (counts as frequencies)."""
+    keys = list(keys)
+    per_column = hist.groupBy(*keys, "_k").agg(F.percentile(F.col("_v"), _levels(quantiles), F.col("_n")).alias("_q"))
+    grouped = per_column.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_k") == i, F.col("_q"))).alias(n) for i, n in enumerate(names)]
+    )
+    return _by_level(grouped, keys, quantiles, names)
 
 
 def user_quantiles(recent: DataFrame, quantile: float, by: Sequence[str] = ()) -> DataFrame:

@@ -130,11 +130,17 @@ def report_frame(spark: SparkSession, result: Forecast, submission_path: str | N
 
 
 def export_forecast(spark: SparkSession, result: Forecast, output_dir: str) -> DataFrame:
-    """Write submission lines and the JSON report under ``output_dir``.
+    """Write the predictions, the submission lines and the JSON report under
+    ``output_dir``, and point ``result.predictions`` at the written table.
 
-    Both outputs are written in overwrite mode, so a rerun replaces them.
+    Predictions are computed once: the submission lines are formatted from the
+    written table, and later readers scan it instead of recomputing the job.
+    Every output is written in overwrite mode, so a rerun replaces them.
     Returns the report.
     """
+    table = f"{output_dir}/predictions"
+    result.predictions.write.mode("overwrite").parquet(table)
+    result.predictions = spark.read.parquet(table)
     submission_path = f"{output_dir}/submission"
     write_submission(submission_lines(result.predictions), submission_path)
     report = report_frame(spark, result, submission_path)
