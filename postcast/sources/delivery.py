@@ -93,7 +93,10 @@ def line_states(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> Dat
         F.col(LINE).rlike(OPENS_FROM_START).alias("_a"),
         F.col(LINE).rlike(OPENS_FROM_INSIDE).alias("_b"),
     )
-    within = _prefix_states(classified, [FILE, "_block"], LINE_NO)
+    # The one shuffle of the lines: by file and block. The checkpoint (in the
+    # shared checkpoint folder) keeps that partitioning, so the steps below
+    # reuse it instead of recomputing the scan for each branch.
+    within = _prefix_states(classified, [FILE, "_block"], LINE_NO).checkpoint()
     # One row per block: its end state for either start state, then the scan
     # over blocks (files start outside a quote).
     blocks = within.groupBy(FILE, "_block").agg(
