@@ -106,15 +106,20 @@ def data_profile(fit: DataFrame, validation: DataFrame, unlabelled: DataFrame) -
 def post_key_audit(raw: DataFrame) -> DataFrame:
     """Post ids on two or more rows: rows, distinct versions, largest total.
 
-    Exact repeats are first collapsed per (post, all values), which also
-    combines them map-side before the shuffle.
+    Repeated ids are found first from a narrow per-id count (map-side
+    combined); only the rows of those ids then move with their text to have
+    their distinct versions counted.
     """
-    versions = raw.where(F.col(MID).isNotNull()).groupBy(*FIELDS).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = raw.where(F.col(MID).isNotNull())
     total = total_interactions([F.col(t) for t in TARGETS])
-    per_post = versions.groupBy(MID).agg(
-        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions"), F.max(total).alias("max_total")
+    repeated = keyed.groupBy(MID).agg(
+        F.count(F.lit(1)).alias("rows"), F.max(total).alias("max_total")
+    ).where(F.col("rows") >= 2)
+    rows = keyed.join(repeated.select(MID), MID, "left_semi")
+    versions = rows.groupBy(*FIELDS).agg(F.count(F.lit(1)).alias("_n")).groupBy(MID).agg(
+        F.count(F.lit(1)).alias("versions")
     )
-    return per_post.where(F.col("rows") >= 2).select(
+    return repeated.join(versions, MID).select(
         MID, "rows", "versions", (F.col("versions") == 1).alias("exact_repeat"), "max_total"
     )
 

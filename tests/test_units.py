@@ -265,3 +265,45 @@ def test_mean_baseline_plan_reads_no_text_and_has_no_python(spark, sf01):
     plan = with_mean_prediction(validation_fold(posts_).select("uid", "mid"), fit_fold(posts_))._jdf.queryExecution().executedPlan().toString()
     assert "content" not in plan.split("ReadSchema")[1].split("\n")[0]
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_capped_loads_take_the_leading_rows(spark, sf01):
+    import duckdb
+
+    from postcast.sources.tables import first_rows, read_in_stored_order
+
+    positioned = read_in_stored_order(spark, sf01, "train_posts")
+    got = first_rows(positioned, 50).select("mid", "time", "content").collect()
+    path = f"{sf01}/train_posts.parquet"
+    want = duckdb.sql(f"SELECT mid, time, content FROM read_parquet('{path}') LIMIT 50").fetchall()
+
+    def key(row):
+        return tuple("" if v is None else str(v) for v in row)
+
+    assert sorted(map(tuple, got), key=key) == sorted(map(tuple, want), key=key)
+
+
+def test_limit_rows_keeps_delivery_order(spark, sf01):
+    from postcast import reports
+
+    full = reports.limit_rows(spark, sf01).collect()
+    first = reports.limit_rows(spark, sf01, n=25).collect()
+    order = sorted(full, key=lambda r: (r.file_name, r.line_no))
+    assert [(r.file_name, r.line_no) for r in first] == [(r.file_name, r.line_no) for r in order[:25]]
+
+
+def test_validation_report_agrees_with_the_leaderboard(spark, sf01):
+    from postcast import reports
+
+    report = reports.validation_report(spark, sf01).first()
+    board = {r.model: r for r in reports.leaderboard(spark, sf01).collect()}
+    sizes = reports.fold_sizes(spark, sf01).first()
+    winner = board[report.selected_model]
+    assert (report.train_rows, report.validation_rows, report.predict_rows) == tuple(sizes)
+    assert report.validation_start == "2015-07-01"
+    assert report.indicator_precision == pytest.approx(winner.indicator_precision, rel=1e-12)
+    assert report.math_sign_passed_posts == report.indicator_passed_posts == winner.passed_posts
+    for name, scores in report.candidate_metrics.items():
+        assert scores["indicator_precision"] == pytest.approx(board[name].indicator_precision, rel=1e-12)
+    best = max(board.values(), key=lambda r: (r.indicator_precision, r.position))
+    assert report.selected_model == best.model
