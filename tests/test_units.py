@@ -307,3 +307,19 @@ def test_validation_report_agrees_with_the_leaderboard(spark, sf01):
         assert scores["indicator_precision"] == pytest.approx(board[name].indicator_precision, rel=1e-12)
     best = max(board.values(), key=lambda r: (r.indicator_precision, r.position))
     assert report.selected_model == best.model
+
+
+def test_sampled_score(spark, sf01):
+    import os
+
+    from postcast import reports
+
+    exact = reports.score_indicator(spark, sf01).first()
+    whole = reports.approx_validation_score(spark, sf01, fraction=1.0).first()
+    assert whole.precision == exact.precision and whole.sampled_posts == exact.total_posts
+    big = os.path.join(os.path.dirname(sf01), "sf0.1")
+    truth = reports.score_indicator(spark, big).first().precision
+    draws = [reports.approx_validation_score(spark, big, 0.1, seed).first() for seed in range(20)]
+    mean = sum(d.precision for d in draws) / len(draws)
+    assert abs(mean - truth) <= 0.05 * truth
+    assert all(0 < d.sampled_posts < exact.total_posts * 20 for d in draws)
