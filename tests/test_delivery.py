@@ -205,3 +205,34 @@ def test_resolve_parts_prefers_the_named_file(spark):
     assert [(r.file_name, r.read_order) for r in parts.collect()] == [("d.txt.partaa", 1), ("d.txt.partab", 2)]
     with pytest.raises(FileNotFoundError):
         delivery.require_files(delivery.selected_files(lines, "other.txt"), "other.txt")
+
+
+def test_tsv_files_read_by_schema_with_parts(spark, sf01, tmp_path):
+    from postcast.operators.loading import load_labelled
+
+    raw = read_table(spark, sf01, "train_posts")
+    records = [r.record for r in tsv.posts_as_records(raw).collect()]
+    half = len(records) // 2
+    for suffix, chunk in (("partab", records[half:]), ("partaa", records[:half])):
+        with open(tmp_path / f"train.txt.{suffix}", "w", encoding="utf-8", newline="") as out:
+            out.write("\n".join(chunk) + "\n\n")
+    parts = tsv.resolve_paths(spark, str(tmp_path / "train.txt"))
+    assert [p.rsplit("/", 1)[1] for p in parts] == ["train.txt.partaa", "train.txt.partab"]
+    cols = ["uid", "mid", "time", "forward_count", "comment_count", "like_count", "content"]
+
+    def key(row):
+        return tuple("" if v is None else str(v) for v in row)
+
+    got = sorted(map(tuple, load_labelled(tsv.read_posts_tsv(spark, str(tmp_path / "train.txt"))).select(*cols).collect()), key=key)
+    want = sorted(map(tuple, load_labelled(raw).select(*cols).collect()), key=key)
+    assert got == want
+    with pytest.raises(FileNotFoundError):
+        tsv.resolve_paths(spark, str(tmp_path / "missing.txt"))
+
+
+def test_tsv_reader_fails_on_a_bad_count(spark, tmp_path):
+    # A made-up record whose count is not an integer.
+    path = tmp_path / "bad.txt"
+    path.write_text("u\tm\t2015-03-01 10:00:00\t1.5\t0\t0\ttext\n", encoding="utf-8")
+    with pytest.raises(Exception):
+        tsv.read_posts_tsv(spark, str(path)).collect()
