@@ -18,7 +18,6 @@ from postcast.columns import (
     MEAN_MODEL,
     MID,
     QUANTILE_MODEL,
-    TARGETS,
     UID,
 )
 from postcast.operators.baselines import as_count_columns, with_mean_prediction, with_quantile_prediction
@@ -158,7 +157,6 @@ def final_predictions(model: str, unlabelled: DataFrame, labelled: DataFrame,
 __all__ = [
     "Forecast",
     "REPORT_SCHEMA",
-    "TARGETS",
     "export_forecast",
     "final_predictions",
     "pick_winner",
