@@ -236,3 +236,36 @@ def test_tsv_reader_fails_on_a_bad_count(spark, tmp_path):
     path.write_text("u\tm\t2015-03-01 10:00:00\t1.5\t0\t0\ttext\n", encoding="utf-8")
     with pytest.raises(Exception):
         tsv.read_posts_tsv(spark, str(path)).collect()
+
+
+def test_submission_lines_round_trip(spark, sf01, tmp_path):
+    from postcast import reports
+
+    lines = reports.submission_export(spark, sf01)
+    out = str(tmp_path / "submission")
+    tsv.write_submission(lines, out)
+    back = tsv.read_submission(spark, out)
+
+    def key(row):
+        return tuple("" if v is None else str(v) for v in row)
+
+    assert sorted(map(tuple, back.collect()), key=key) == sorted(map(tuple, lines.collect()), key=key)
+    raw = spark.read.text(out).collect()
+    assert all(r.value.count("\t") == 2 and '"' not in r.value for r in raw)
+
+
+def test_unlabelled_tsv_round_trip(spark, sf01, tmp_path):
+    from postcast.columns import UNLABELLED_FIELDS, UNLABELLED_SCHEMA
+    from postcast.operators.loading import load_unlabelled
+
+    raw = read_table(spark, sf01, "predict_posts")
+    out = str(tmp_path / "predict.txt")
+    tsv.write_lines(tsv.posts_as_records(raw, UNLABELLED_FIELDS), "record", out)
+    cols = ["uid", "mid", "time", "content", "dayofweek"]
+
+    def key(row):
+        return tuple("" if v is None else str(v) for v in row)
+
+    got = load_unlabelled(tsv.read_posts_tsv(spark, out, UNLABELLED_SCHEMA)).select(*cols).collect()
+    want = load_unlabelled(raw).select(*cols).collect()
+    assert sorted(map(tuple, got), key=key) == sorted(map(tuple, want), key=key)
