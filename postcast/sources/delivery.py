@@ -111,13 +111,15 @@ def line_states(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> Dat
     return joined.select(FILE, LINE_NO, LINE, "_block", inside.alias("_inside"), after.alias("_after"))
 
 
-def assemble_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+def assemble_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES,
+                     states: DataFrame | None = None) -> DataFrame:
     """Records of a delivery: file_name, line_no (first line), line_count, record.
 
     Single-line records (the common case) need no further shuffle; only the
-    lines of multi-line records are grouped by their first line.
+    lines of multi-line records are grouped by their first line. ``states``
+    may pass in an already computed :func:`line_states` of ``lines``.
     """
-    states = line_states(lines, block_lines)
+    states = line_states(lines, block_lines) if states is None else states
     starts = ~F.col("_inside") & (F.col(LINE) != "")
     single = states.where(starts & ~F.col("_after")).select(
         FILE, LINE_NO, F.lit(1).alias("line_count"), F.col(LINE).alias("record")
