@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from postcast.columns import CONTENT, FORWARD, LIKE, COMMENT, MID, TIME, UID
 from postcast.functions.cleaning import clean_content, parse_time
+from postcast.session import shared_dir
 
 FILE = "file_name"
 LINE_NO = "line_no"
@@ -96,6 +97,7 @@ def line_states(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> Dat
     # The one shuffle of the lines: by file and block. The checkpoint (in the
     # shared checkpoint folder) keeps that partitioning, so the steps below
     # reuse it instead of recomputing the scan for each branch.
+    shared_dir(lines.sparkSession)
     within = _prefix_states(classified, [FILE, "_block"], LINE_NO).checkpoint()
     # One row per block: its end state for either start state, then the scan
     # over blocks (files start outside a quote).
