@@ -55,7 +55,8 @@ class Forecast:
     board: list[Row]
     fit_rows: int
     validation_rows: int
-    predict_rows: int
+    # Counted from the written predictions (one row per unlabelled row).
+    predict_rows: int | None
     notes: list[str] = field(default_factory=list)
 
 
@@ -96,7 +97,7 @@ def run_forecast(labelled: DataFrame, unlabelled: DataFrame, cutoff: str = DEFAU
         board=sorted(board, key=lambda r: r["position"]),
         fit_rows=sizes["fit_rows"],
         validation_rows=sizes["validation_rows"],
-        predict_rows=unlabelled.count(),
+        predict_rows=None,
         notes=[
             "candidates are scored on the validation fold; the indicator score selects",
             f"{MEAN_MODEL} predicts from the fit fold, {QUANTILE_MODEL} from all labelled posts",
@@ -140,6 +141,7 @@ def export_forecast(spark: SparkSession, result: Forecast, output_dir: str) -> D
     table = f"{output_dir}/predictions"
     result.predictions.write.mode("overwrite").parquet(table)
     result.predictions = spark.read.parquet(table)
+    result.predict_rows = result.predictions.count()
     submission_path = f"{output_dir}/submission"
     write_submission(submission_lines(result.predictions), submission_path)
     report = report_frame(spark, result, submission_path)
