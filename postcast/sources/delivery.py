@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postcast.columns import CONTENT, FORWARD, LIKE, COMMENT, MID, TIME, UID
+from postcast.columns import COMMENT, CONTENT, FORWARD, LIKE, MID, TIME, UID
 from postcast.functions.cleaning import clean_content, parse_time
 from postcast.session import shared_dir
 

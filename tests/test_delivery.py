@@ -269,3 +269,24 @@ def test_unlabelled_tsv_round_trip(spark, sf01, tmp_path):
     got = load_unlabelled(tsv.read_posts_tsv(spark, out, UNLABELLED_SCHEMA)).select(*cols).collect()
     want = load_unlabelled(raw).select(*cols).collect()
     assert sorted(map(tuple, got), key=key) == sorted(map(tuple, want), key=key)
+
+
+LINE_PIECES = ["a", "b", '"', '""', "\t", " ", "7", "2015-03-01", "x\ty"]
+
+
+def test_random_lines_match_sequential_parser(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Made-up lines built from quote, tab and text pieces, several files.
+    line = st.lists(st.sampled_from(LINE_PIECES), max_size=8).map("".join)
+    files = st.lists(st.lists(line, min_size=1, max_size=12), min_size=1, max_size=3)
+
+    @settings(max_examples=25, deadline=None)
+    @given(files=files, block_lines=st.integers(min_value=1, max_value=5))
+    def check(files, block_lines):
+        rows = [(f"f{i}", n + 1, text) for i, lines in enumerate(files) for n, text in enumerate(lines)]
+        frame = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+        assert spark_rows(delivery.parsed_delivery(frame, block_lines)) == reference(rows)
+
+    check()
