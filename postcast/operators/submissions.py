@@ -72,12 +72,12 @@ def run_scores(counts: DataFrame, validation: DataFrame) -> DataFrame:
     Every validation row with a mid is scored against the run's line for that
     mid (an accepted run has exactly one). Refused runs get null scores.
     """
-    judged = verdicts(counts, truth_posts(validation))
-    accepted = counts.join(judged.where("accepted").select(RUN), RUN, "left_semi")
+    checked = verdicts(counts, truth_posts(validation))
+    accepted = counts.join(checked.where("accepted").select(RUN), RUN, "left_semi")
     truth = validation.where(F.col(MID).isNotNull()).select(MID, *TARGETS)
     scored = with_precision(truth.join(accepted.select(RUN, MID, *PREDICTIONS), MID))
     scores = scored.groupBy(RUN).agg(*score_aggregates(F.col("precision"), F.col("weight")))
-    return judged.select(RUN, "accepted").join(scores, RUN, "left").select(
+    return checked.select(RUN, "accepted").join(scores, RUN, "left").select(
         RUN, "accepted", "indicator_precision", "math_sign_precision", "passed_posts", "total_posts"
     )
 

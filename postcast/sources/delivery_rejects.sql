@@ -39,8 +39,8 @@ WITH RECURSIVE
                    CASE WHEN f[7] IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', '<NA>', '#N/A',
                              '#N/A N/A', '#NA', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN '' ELSE f[7] END AS content, len(f) AS n
             FROM fields),
-  judged AS (SELECT *, CASE WHEN n <> 7 THEN 'field_count'
+  checked AS (SELECT *, CASE WHEN n <> 7 THEN 'field_count'
                             WHEN forward_count IS NULL OR comment_count IS NULL OR like_count IS NULL THEN 'count'
                             WHEN time IS NULL THEN 'time' END AS reason
              FROM typed)
-SELECT file_name, line_no, CAST(line_count AS INTEGER) AS line_count, reason FROM judged WHERE reason IS NOT NULL
+SELECT file_name, line_no, CAST(line_count AS INTEGER) AS line_count, reason FROM checked WHERE reason IS NOT NULL
