@@ -10,7 +10,6 @@ the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -568,9 +567,30 @@ def stream_ingest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Text model ----------------------------------------------------------------------
 
+def _input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Names, sizes and modification times of the files under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(hpath, True)
+    seen = []
+    while files.hasNext():
+        status = files.next()
+        seen.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return "|".join(sorted(seen))
+
+
 def _model_folder(spark: SparkSession, data_dir: str) -> str:
-    """Where the text models fitted on ``data_dir`` are stored (one per input)."""
-    key = hashlib.sha1(f"{os.path.abspath(data_dir)}|{DEFAULT_CUTOFF}".encode()).hexdigest()[:16]
+    """Where the text models fitted on ``data_dir`` are stored.
+
+    The key covers the labelled input files (names, sizes, modification
+    times), the cutoff and the fit settings, so changed data or settings
+    never reuse old models.
+    """
+    settings = (DEFAULT_CUTOFF, text_model.DEFAULT_ALPHA, text_model.DEFAULT_DELTA,
+                text_model.DEFAULT_ROUNDS, text_model.DEFAULT_MAX_ITER)
+    source = _input_fingerprint(spark, table_path(data_dir, LABELLED_TABLE))
+    key = hashlib.sha1(f"{source}|{settings}".encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/text_models/{key}"
 
 
