@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postcast.columns import CONTENT, MID, PREDICTIONS, TARGET_NAMES, TARGETS, TIME, UID
 from postcast.functions.calendar import calendar_columns
-from postcast.functions.metric import passes, relative_deviation, total_interactions
+from postcast.functions.metric import engagement_weight, passes, relative_deviation, total_interactions
 
 FIELDS = (UID, MID, TIME, *TARGETS, CONTENT)
 
@@ -153,3 +153,30 @@ def top_engagement_users(fit: DataFrame, k: int = 100) -> DataFrame:
         F.col("rank").cast("int"), UID, "posts", "interactions",
         F.try_divide(F.col("interactions").cast("double"), grand.cast("double")).alias("share"),
     )
+
+
+def cold_start_share(fit: DataFrame, validation: DataFrame, unlabelled: DataFrame) -> DataFrame:
+    """Per set: rows and engagement weight from authors with no fit-fold post.
+
+    Such authors get zero from every history baseline, so their weight share
+    bounds what better cold-start handling could gain. Weights are null for
+    the unlabelled set, which has no counts.
+    """
+    known = fit.where(F.col(UID).isNotNull()).select(UID).distinct().withColumn("_known", F.lit(True))
+    weight = engagement_weight([F.col(t) for t in TARGETS])
+    stacked = validation.select(F.lit("validation").alias("set"), UID, weight.alias("_w")).unionByName(
+        unlabelled.select(F.lit("unlabelled").alias("set"), UID, F.lit(None).cast("long").alias("_w"))
+    )
+    cold = F.col("_known").isNull()
+    out = stacked.join(known, UID, "left").groupBy("set").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(cold).alias("cold_rows"),
+        F.sum("_w").alias("weight"),
+        F.sum(F.when(cold, F.col("_w")).otherwise(F.lit(0).cast("long"))).alias("cold_weight"),
+    )
+    return out.select(
+        "set", "rows", "cold_rows",
+        F.try_divide(F.col("cold_rows").cast("double"), F.col("rows").cast("double")).alias("cold_share"),
+        "weight", F.when(F.col("weight").isNotNull(), F.col("cold_weight")).alias("cold_weight"),
+        F.try_divide(F.col("cold_weight").cast("double"), F.col("weight").cast("double")).alias("cold_weight_share"),
+    )

@@ -418,6 +418,12 @@ def engagement_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.engagement_by_hour(labelled(spark, data_dir))
 
 
+def cold_start_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per set: rows and scoring weight from authors with no fit-fold history."""
+    _, fit, validation = _folds(spark, data_dir)
+    return audit.cold_start_share(fit, validation, unlabelled(spark, data_dir))
+
+
 def top_engagement_users(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k fit-fold authors with the most interactions."""
     _, fit, _ = _folds(spark, data_dir)

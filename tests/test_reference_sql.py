@@ -65,6 +65,7 @@ REPORTS = {
     "stream_ingest_delivery": reports.stream_ingest_delivery,
     "stream_daily_engagement": reports.stream_daily_engagement,
     "export_posts_tsv": reports.export_posts_tsv,
+    "cold_start_share": reports.cold_start_share,
 }
 
 SQL = reference_sql()
