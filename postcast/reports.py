@@ -15,21 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postcast.columns import (
+    CONTENT,
     DEFAULT_BLEND_WEIGHT,
     DEFAULT_CUTOFF,
     MEAN_MODEL,
     MID,
     PREDICTIONS,
     QUANTILE_MODEL,
-    CONTENT,
     TARGETS,
     TIME,
     UID,
 )
 from postcast.functions.metric import engagement_weight, passes, total_interactions
 from postcast.operators import audit, features, profiles, submissions, text_model
-from postcast.plans import grids, refresh, text_forecast
-from postcast.streaming import jobs as streams
 from postcast.operators.baselines import (
     as_count_columns,
     quantile_prediction_columns,
@@ -37,17 +35,21 @@ from postcast.operators.baselines import (
     with_mean_prediction,
     with_quantile_prediction,
 )
-from postcast.operators.folds import fit_fold, fold_counts, check_folds, recent_history as recent_slice
+from postcast.operators.folds import check_folds, fit_fold, fold_counts, validation_fold
+from postcast.operators.folds import recent_history as recent_slice
 from postcast.operators.folds import time_split as split_folds
-from postcast.operators.folds import validation_fold
 from postcast.operators.loading import load_labelled as load_labelled_posts
 from postcast.operators.loading import load_unlabelled as load_unlabelled_posts
 from postcast.operators.profiles import user_profile as profile_of
 from postcast.operators.profiles import user_quantiles
-from postcast.operators.scoring import candidate_columns, candidate_rows, leaderboard as board_of
-from postcast.operators.scoring import score, select_model as select_of, with_precision
+from postcast.operators.scoring import candidate_columns, candidate_rows, score, with_precision
+from postcast.operators.scoring import leaderboard as board_of
+from postcast.operators.scoring import select_model as select_of
+from postcast.plans import grids, refresh, text_forecast
 from postcast.plans.forecast import export_forecast, final_predictions, run_forecast
+from postcast.plans.ingest import CURATED_COLUMNS, ingest
 from postcast.session import run_folder, shared_dir
+from postcast.sources import delivery, tsv
 from postcast.sources.tables import (
     DELIVERY_TABLE,
     LABELLED_TABLE,
@@ -58,9 +60,8 @@ from postcast.sources.tables import (
     read_table,
     table_path,
 )
-from postcast.sources import delivery, tsv
 from postcast.sources.tsv import submission_lines
-from postcast.plans.ingest import CURATED_COLUMNS, ingest
+from postcast.streaming import jobs as streams
 
 TRUTH = (UID, MID, TIME, *TARGETS)
 
