@@ -29,9 +29,9 @@ MISSING_VALUE_WORDS = (
     "-1.#QNAN",
 )
 
-_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_COMPACT_DATE = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"
+_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_COMPACT_DATE = r"^([0-9]{4})([0-9]{2})([0-9]{2})\z"
 
 
 def clean_content(content: Column) -> Column:

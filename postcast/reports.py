@@ -594,8 +594,7 @@ def _model_folder(spark: SparkSession, data_dir: str) -> str:
     times), the cutoff and the fit settings, so changed data or settings
     never reuse old models.
     """
-    settings = (DEFAULT_CUTOFF, text_model.DEFAULT_ALPHA, text_model.DEFAULT_DELTA,
-                text_model.DEFAULT_ROUNDS, text_model.DEFAULT_MAX_ITER)
+    settings = (DEFAULT_CUTOFF, text_model.DEFAULT_ALPHA, text_model.DEFAULT_DELTA, text_model.DEFAULT_GAP)
     source = _input_fingerprint(spark, table_path(data_dir, LABELLED_TABLE))
     key = hashlib.sha1(f"{source}|{settings}".encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/text_models/{key}"
@@ -639,5 +638,7 @@ def forecast_with_text(spark: SparkSession, data_dir: str) -> DataFrame:
     result = _text_forecast(spark, data_dir)
     out = text_forecast.final_output(result)
     folder = run_folder(spark, "forecast_with_text")
+    out.write.mode("overwrite").parquet(f"{folder}/predictions")
+    out = spark.read.parquet(f"{folder}/predictions")
     tsv.write_submission(tsv.submission_lines(out), f"{folder}/submission")
     return out

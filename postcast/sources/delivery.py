@@ -43,7 +43,7 @@ OPENS_FROM_START = rf'^(?:{_FIELD}\t)*+"{_QUOTED_BODY}\z'
 OPENS_FROM_INSIDE = rf'^(?:{_QUOTED_BODY}|{_QUOTED_BODY}"[^\t]*+\t(?:{_FIELD}\t)*+"{_QUOTED_BODY})\z'
 # Successive fields of a whole record (which may hold quoted line breaks).
 FIELD_TOKEN = rf'(?s)(?:^|(?<=\t))(?:"{_QUOTED_BODY}(?:"[^\t]*+)?|[^"\t][^\t]*+|)'
-_QUOTED_PARTS = r'(?s)^"([^"]*(?:""[^"]*)*)"?(.*)$'
+_QUOTED_PARTS = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)$'
 
 _COUNT = r"^-?[0-9]+\z"
 

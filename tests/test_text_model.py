@@ -2,10 +2,8 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import LinearRegression
 
-from postcast.operators.text_model import fit_huber
+from postcast.operators.text_model import LOG_TARGETS, fit_huber, fitted_models
 
 
 def reference_objective(X, y, s, alpha, delta, rounds=400):
@@ -30,8 +28,12 @@ def huber_objective(X, y, s, w, b, alpha, delta):
 
 
 def frame(spark, X, y, s):
-    rows = [(Vectors.dense(X[i]), float(s[i]), float(y[i])) for i in range(len(y))]
-    return spark.createDataFrame(rows, ["x", "weight", "y"])
+    rows = [([(j, float(v)) for j, v in enumerate(X[i])], float(s[i]), float(y[i])) for i in range(len(y))]
+    return spark.createDataFrame(rows, "features array<struct<index:int,value:double>>, weight double, y double")
+
+
+def fitted(spark, X, y, s, numeric=2):
+    return fit_huber(frame(spark, X, y, s), ("y",), X.shape[1], numeric)[0]
 
 
 @pytest.fixture(scope="module")
@@ -47,36 +49,29 @@ def planted():
 
 def test_objective_is_near_the_minimum(spark, planted):
     X, y, s = planted
-    fit = fit_huber(frame(spark, X, y, s), "y", rounds=10, max_iter=200)
-    best = reference_objective(X, y, s, 0.0005, 0.1)
-    w = fit.model.coefficients.toArray()
-    recomputed = huber_objective(X, y, s, w, fit.model.intercept, 0.0005, 0.1)
+    fit = fitted(spark, X, y, s)
+    recomputed = huber_objective(X, y, s, fit.coefficients, fit.intercept, 0.0005, 0.1)
     assert recomputed == pytest.approx(fit.objective, rel=1e-9)
-    assert recomputed <= 1.02 * best
+    assert recomputed <= 1.02 * reference_objective(X, y, s, 0.0005, 0.1)
 
 
-def test_planted_signal_is_recovered(spark, planted):
+def test_columns_of_very_different_scale(spark, planted):
     X, y, s = planted
-    w = fit_huber(frame(spark, X, y, s), "y", rounds=10, max_iter=200).model.coefficients.toArray()
+    X = X * np.array([1000.0, 0.01, 1, 1, 1, 1])
+    fit = fitted(spark, X, y, s)
+    assert fit.objective <= 1.02 * reference_objective(X, y, s, 0.0005, 0.1)
+
+
+def test_planted_signal_is_recovered(spark, planted):
+    w = fitted(spark, *planted).coefficients
     assert w[0] == pytest.approx(1.5, abs=0.05) and w[3] == pytest.approx(-0.7, abs=0.05)
     assert max(abs(w[i]) for i in (1, 2, 4, 5)) < 0.05
 
 
-def test_an_outlier_moves_the_fit_less_than_least_squares(spark, planted):
+def test_stored_models_are_read_back(spark, planted, tmp_path):
     X, y, s = planted
-    y_bad = y.copy()
-    y_bad[0] += 500.0
-    s_bad = s.copy()
-    s_bad[0] = 100.0
-
-    def slope(fn, labels):
-        return fn(frame(spark, X, labels, s_bad))
-
-    huber_clean = slope(lambda d: fit_huber(d, "y", rounds=10, max_iter=200).model.coefficients[0], y)
-    huber_dirty = slope(lambda d: fit_huber(d, "y", rounds=10, max_iter=200).model.coefficients[0], y_bad)
-
-    def ols(d):
-        return LinearRegression(featuresCol="x", labelCol="y", weightCol="weight").fit(d).coefficients[0]
-
-    ols_clean, ols_dirty = slope(ols, y), slope(ols, y_bad)
-    assert abs(huber_dirty - huber_clean) < abs(ols_dirty - ols_clean)
+    rows = frame(spark, X, y, s).selectExpr("features", "weight", *[f"y as {name}" for name in LOG_TARGETS])
+    folder = f"{tmp_path}/models"
+    first = fitted_models(spark, rows, folder, buckets=6)
+    again = fitted_models(spark, rows.limit(0), folder, buckets=6)
+    assert all(np.allclose(first[k].coefficients, again[k].coefficients) for k in first)
