@@ -1,14 +1,18 @@
-"""Scores texts with a weighted backoff automaton over characters.
+"""Scores texts with a weighted backoff automaton over words.
 
-Frequent n-grams of the corpus (of bytes, so of any script) become states. An arc
-reads a byte and carries its smoothed log-probability; where a state has no arc
-for it, a failure arc leads to the next shorter history and carries the weight
-of backing off. One traversal from left to right keeps the state and adds the
-weights up. For comparison every text also gets the score of a smoothed word
-model, whose counts cover every word of the corpus.
+Every word of the corpus is a state: the history of the word that follows it. An
+arc reads a word that the corpus has there and carries its smoothed
+log-probability; all other words take the state's failure arc, which costs the
+weight of backing off, and are read without a history. A text is read once from
+left to right, its state being the last word, and the weights are added up.
 
-A text is read as its lower-cased words (A-Z only) with one blank between them
-and an end mark.
+The automaton grows with the corpus, so it is a distributed table. The weight of an
+arc is stored as its gain over the failure arc: a traversal always adds the weight
+of failing, and the gain where the arc exists. Frequent arcs are at hand in every
+task; the keys of all others are looked up in one join.
+
+A text is read as its lower-cased words (A-Z only) and an end, which is also the
+state it starts from.
 """
 
 from __future__ import annotations
@@ -18,204 +22,73 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postcast.llm.language_id import held_out
 from postcast.llm.storage import written
-from postcast.llm.textscan import NOT_SPACE, WordScanner, mix, slices
-
-ORDER = 6  # bytes, the longest n-gram
-DISCOUNT = 0.75
-
-# An n-gram or word is frequent if it makes up this share of its corpus or more.
-# There are at most 1 / LEAST_SHARE words and 1 / LEAST_NGRAM_SHARE n-grams of each
-# length, however large the corpus is, so they can go to every task.
-LEAST_SHARE = 1e-6
-LEAST_NGRAM_SHARE = 4e-7
-
-_END = b"\n"
-_LANE = 512
-_HELD = 1 << 22
+from postcast.llm.textscan import NOT_SPACE, Words, WordScanner, slices
 
+DISCOUNT = 0.75  # taken from every count and given to what was not seen
 
-class Tally:
-    """Counts of 64-bit keys in bounded memory: hands out partial sums when full."""
+# Arcs that make up this share of the corpus or more go to every task. There are at
+# most 2 / LEAST_SHARE of them, however large the corpus is.
+LEAST_SHARE = 2e-6
 
-    def __init__(self) -> None:
-        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+_END = np.uint64(0x9E3779B97F4A7C15)
+_ONE, _REST = np.uint64(1), np.uint64(63)
 
-    def add(self, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
-        self.parts.append(np.unique(keys, return_counts=True))
-        if sum(len(k) for k, _ in self.parts) > _HELD:
-            keys, counts = self._merged()
-            self.parts = [(keys, counts)]
-            if len(keys) > _HELD // 2:
-                yield from self.rest()
 
-    def _merged(self) -> tuple[np.ndarray, np.ndarray]:
-        keys, where = np.unique(np.concatenate([k for k, _ in self.parts]), return_inverse=True)
-        return keys, np.bincount(where, np.concatenate([n for _, n in self.parts]), len(keys)).astype(np.int64)
+def _steps(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, state and token of every step of reading the texts."""
+    state = np.full(len(words.key) + len(words.first) - 1, _END, np.uint64)
+    state[np.arange(len(words.key)) + words.row + 1] = words.key
+    # A text's last step reads the end, with which the next text starts.
+    return np.repeat(np.arange(len(words.first) - 1), np.diff(words.first) + 1), state, np.roll(state, -1)
 
-    def rest(self) -> Iterator[pa.RecordBatch]:
-        if self.parts:
-            keys, counts = self._merged()
-            self.parts = []
-            for at in range(0, len(keys), 1 << 16):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[at: at + (1 << 16)].view(np.int64)), pa.array(counts[at: at + (1 << 16)])], ["key", "n"])
 
-
-def _symbols(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes read of all texts, each led by ORDER - 1 end marks, and their offsets."""
-    read = [_END * (ORDER - 1) + b" ".join((t or "").encode("utf-8", "replace").lower().split()) + _END for t in texts]
-    return np.frombuffer(b"".join(read), np.uint8), np.cumsum([0, *map(len, read)])
-
-
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tally = Tally()
+def _count_arcs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    scanner = WordScanner(NOT_SPACE)
     for batch in slices(batches, "text"):
-        symbols, offsets = _symbols(batch.column("text").to_pylist())
-        code = np.zeros(len(symbols), np.uint64)
-        for k in range(ORDER):
-            code[k:] |= symbols[: len(symbols) - k].astype(np.uint64) << np.uint64(8 * k)
-        lead = (offsets[:-1, None] + np.arange(ORDER - 1)).ravel()
-        yield from tally.add(np.delete(code, lead))
-    yield from tally.rest()
+        _, state, token = _steps(scanner.scan(batch.column("text")))
+        _, at, n = np.unique(_arc_keys(state, token), return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(state[at].view(np.int64)), pa.array(token[at].view(np.int64)), pa.array(n)], ["state", "token", "n"])
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tally, scanner = Tally(), WordScanner(NOT_SPACE)
-    for batch in slices(batches, "text"):
-        yield from tally.add(scanner.scan(batch.column("text")).key)
-    yield from tally.rest()
+def _arc_keys(state: np.ndarray, token: np.ndarray) -> np.ndarray:
+    return (state << _ONE | state >> _REST) ^ token
 
 
-def ngram_statistics(texts: DataFrame, least_share: float = LEAST_NGRAM_SHARE) -> DataFrame:
-    """Frequent n-grams of all texts: ``size``, ``code`` (its bytes, the last one lowest),
-    ``n``, and ``total``: how often its history occurs."""
-    longest = written(texts.select("text").mapInArrow(_count_ngrams, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "language_model")
-    everything = longest.agg(F.sum("n")).first()[0] or 0
-    parts = None
-    for size in range(1, ORDER + 1):
-        code = F.col("key").bitwiseAND(F.lit((1 << 8 * size) - 1))
-        grams = longest.groupBy(code.alias("code")).agg(F.sum("n").alias("n"))
-        total = F.sum("n").over(Window.partitionBy(F.shiftright("code", 8)))
-        grams = grams.select(F.lit(size).alias("size"), "code", "n", total.alias("total")).where(F.col("n") >= least_share * everything)
-        parts = grams if parts is None else parts.union(grams)
-    return parts
+def _arc_key(state: str, token: str) -> Column:
+    """The same key as ``_arc_keys``."""
+    return F.shiftleft(state, 1).bitwiseOR(F.shiftrightunsigned(state, 63)).bitwiseXOR(F.col(token))
 
 
-class BackoffAutomaton:
-    """States are histories; arcs are found in a hash table by state and byte."""
+def learn_automaton(texts: DataFrame) -> tuple[DataFrame, int, int]:
+    """The automaton of all texts, its number of tokens and of distinct ones.
 
-    def __init__(self, size: np.ndarray, code: np.ndarray, n: np.ndarray, total: np.ndarray) -> None:
-        history = np.unique(np.concatenate([[0], self._name(size - 1, code >> 8)]))
-        self.fail = np.zeros(len(history), np.int64)
-        self.fail_weight = np.zeros(len(history))
-        keys, targets, weights = [], [], []
-        shorter_code, shorter_p = np.zeros(0, np.int64), np.zeros(0)
-        # A text can hold a byte that the corpus lacks: all bytes are equally likely then.
-        for k in range(1, ORDER + 1):
-            at = size == k
-            order = np.argsort(code[at])
-            c, count, whole = code[at][order], n[at][order], total[at][order]
-            state = np.searchsorted(history, self._name(k - 1, c >> 8))
-            own = (count - DISCOUNT) / whole
-            left = np.maximum(1 - np.bincount(state, own, len(history)), 1e-12)
-            lower = shorter_p[np.searchsorted(shorter_code, c & ((1 << 8 * (k - 1)) - 1))] if k > 1 and len(c) else 1 / 256
-            p = own + left[state] * lower
-            here = np.unique(state)
-            self.fail_weight[here] = np.log10(left[here])
-            keys.append(state * 256 + (c & 255))
-            weights.append(np.log10(p))
-            targets.append(self._longest(history, np.full(len(c), k), c))
-            if k > 1:
-                self.fail[here] = self._longest(history, np.full(len(here), k - 2), history[here] & ((1 << 8 * (k - 2)) - 1))
-            shorter_code, shorter_p = c, p
-        if not len(code):
-            self.fail_weight[0] = 0.0
-        self.unseen = self.fail_weight[0] - np.log10(256)
-        self._store(np.concatenate(keys), np.concatenate(targets), np.concatenate(weights))
-
-    @staticmethod
-    def _name(size: np.ndarray | int, code: np.ndarray) -> np.ndarray:
-        return np.asarray(size, np.int64) << 48 | code
-
-    def _longest(self, history: np.ndarray, size: np.ndarray, code: np.ndarray) -> np.ndarray:
-        """The longest suffix of each n-gram that is a state."""
-        state = np.zeros(len(code), np.int64)
-        for k in range(1, ORDER):
-            name = self._name(k, code & ((1 << 8 * k) - 1))
-            at = np.minimum(np.searchsorted(history, name), len(history) - 1)
-            known = (history[at] == name) & (size >= k)
-            state[known] = at[known]
-        return state
-
-    def _store(self, keys: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> None:
-        self.mask = (1 << max(4, int(2 * len(keys)).bit_length())) - 1
-        self.key, self.target, self.weight = np.full(self.mask + 1, -1), np.zeros(self.mask + 1, np.int32), np.zeros(self.mask + 1)
-        slot, left = self._slot(keys), np.arange(len(keys))
-        while len(left):
-            free = self.key[slot[left]] < 0
-            first = np.unique(slot[left[free]], return_index=True)[1]
-            put = left[free][first]
-            self.key[slot[put]], self.target[slot[put]], self.weight[slot[put]] = keys[put], targets[put], weights[put]
-            left = left[self.key[slot[left]] != keys[left]]
-            slot[left] = (slot[left] + 1) & self.mask
-
-    def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return (mix(keys.astype(np.uint64)) & np.uint64(self.mask)).astype(np.int64)
-
-    def _read(self, state: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Next state and weight of every lane."""
-        after, weight = np.zeros(len(state), np.int64), np.zeros(len(state))
-        lanes = np.arange(len(state))
-        key = state * 256 + symbol
-        slot = self._slot(key)
-        while len(lanes):
-            at = self.key[slot]
-            hit = at == key
-            found = lanes[hit]
-            after[found] = self.target[slot[hit]]
-            weight[found] += self.weight[slot[hit]]
-            lanes, key, slot, empty = lanes[~hit], key[~hit], slot[~hit], at[~hit] < 0
-            # No arc: along the failure arc, or at the root an unseen byte.
-            state, symbol = key >> 8, key & 255
-            lost = empty & (state == 0)
-            weight[lanes[lost]] += self.unseen
-            back = empty & ~lost
-            weight[lanes[back]] += self.fail_weight[state[back]]
-            key = np.where(back, self.fail[state] * 256 + symbol, key)
-            slot = np.where(back, self._slot(key), (slot + 1) & self.mask)
-            lanes, key, slot = lanes[~lost], key[~lost], slot[~lost]
-        return after, weight
-
-    def score(self, texts: list[str | None]) -> np.ndarray:
-        """log10 probability of each text."""
-        symbols, offsets = _symbols(texts)
-        # Long texts are read in lanes side by side; a lane first reads the ORDER - 1
-        # bytes before it, which settle its state.
-        lead = ORDER - 1
-        length = np.diff(offsets) - lead
-        lanes = -(-length // _LANE)
-        text = np.repeat(np.arange(len(texts)), lanes)
-        at = offsets[text] + _LANE * (np.arange(len(text)) - np.repeat(np.cumsum(lanes) - lanes, lanes))
-        stop = np.minimum(at + lead + _LANE, offsets[text + 1])
-        order = np.argsort(at - stop, kind="stable")  # the longest first, so that those still open are a prefix
-        text, at, stop = text[order], at[order], stop[order]
-        state, total = np.zeros(len(text), np.int64), np.zeros(len(text))
-        for k in range(int((stop - at).max(initial=0))):
-            open_ = int(np.searchsorted(at - stop, -k, "left"))
-            state[:open_], weight = self._read(state[:open_], symbols[at[:open_] + k].astype(np.int64))
-            if k >= lead:
-                total[:open_] += weight
-        return np.bincount(text, total, len(texts))
+    The table has a row for each word (``seen`` is how often it occurs) and for each
+    arc (``seen`` is null): ``key``, ``n`` and ``gain``. A word's gain is its log10
+    probability without a history plus the weight of its failure arc.
+    """
+    arcs = written(texts.select("text").mapInArrow(_count_arcs, "state long, token long, n long").groupBy("state", "token").agg(
+        F.sum("n").alias("n")), "language_model")
+    states = written(arcs.groupBy("state").agg(F.sum("n").alias("seen"), (DISCOUNT * F.count(F.lit(1))).alias("left")), "language_model")
+    tokens, distinct = states.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count(F.lit(1))).first()
+    alone = (F.col("seen") - DISCOUNT) / max(tokens, 1) + unseen_probability(tokens, distinct)
+    states = states.withColumn("alone", alone)
+    gains = arcs.join(states.select("state", "left"), "state").join(states.select(F.col("state").alias("token"), "alone"), "token").select(
+        _arc_key("state", "token").alias("key"), "n", F.lit(None).cast("long").alias("seen"),
+        F.log10(1 + (F.col("n") - DISCOUNT) / (F.col("left") * F.col("alone"))).alias("gain"))
+    words = states.select(F.col("state").alias("key"), F.col("seen").alias("n"), "seen",
+                          F.log10(F.col("alone") * F.col("left") / F.col("seen")).alias("gain"))
+    return written(words.union(gains), "language_model"), tokens, distinct
 
 
-def learn_automaton(texts: DataFrame) -> BackoffAutomaton:
-    grams = ngram_statistics(texts).toPandas()
-    return BackoffAutomaton(*(grams[c].to_numpy(np.int64) for c in ("size", "code", "n", "total")))
+def unseen_probability(tokens: int, distinct: int) -> float:
+    """Of a word that the corpus lacks: an equal part of what the discounts left over."""
+    return DISCOUNT * distinct / tokens / (distinct + 1) if tokens else 1.0
 
 
 def score_texts(documents: DataFrame, training: DataFrame, carry: list[str] | None = None) -> DataFrame:
@@ -225,43 +98,42 @@ def score_texts(documents: DataFrame, training: DataFrame, carry: list[str] | No
     ``n_tokens`` (words and one end), ``n_known`` (tokens that training has),
     ``train_tokens``, ``base_score`` (add-one word model) and ``score`` (automaton), both
     log10 probabilities. A null text counts as empty: it is its end alone. Without
-    any training text all tokens are unseen and all bytes equally likely.
+    any training text every token is the one unseen word, and both scores are 0.
     """
-    spark = documents.sparkSession
-    automaton = learn_automaton(training)
-    counts = written(training.select("text").mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "language_model")
-    ends = training.count()
-    tokens, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("n")).first())
-    tokens, distinct = tokens + ends, distinct + (ends > 0)
-    often = counts.where(F.col("n") >= LEAST_SHARE * tokens).orderBy("key").toPandas()
-    shared = spark.sparkContext.broadcast(cloudpickle.dumps((automaton, often["key"].to_numpy(np.int64), often["n"].to_numpy(np.int64))))
+    automaton, tokens, distinct = learn_automaton(training)
+    often = automaton.where(F.col("n") >= LEAST_SHARE * tokens).select("key", F.coalesce("seen", F.lit(0)).alias("seen"), "gain").toPandas().sort_values("key")
+    shared = documents.sparkSession.sparkContext.broadcast(cloudpickle.dumps(tuple(often[c].to_numpy() for c in ("key", "seen", "gain"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine, keys, times = cloudpickle.loads(shared.value)
-        gain, scanner = np.log10(times + 1), WordScanner(NOT_SPACE)
+        known, seen, gain = cloudpickle.loads(shared.value)
+        base, scanner = np.log10(seen + 1.0), WordScanner(NOT_SPACE)
         for batch in slices(batches, "text"):
-            words, n = scanner.scan(batch.column("text")), batch.num_rows
-            key = words.key.view(np.int64)
-            at = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
-            frequent = keys[at] == key if len(keys) else np.zeros(len(key), bool)
-            row, found = words.row[frequent], at[frequent]
-            offsets = np.searchsorted(words.row[~frequent], np.arange(n + 1))
+            n = batch.num_rows
+            row, state, token = _steps(scanner.scan(batch.column("text")))
+            length = np.bincount(row, minlength=n)
+            key, row = np.concatenate([state, _arc_keys(state, token)]).view(np.int64), np.concatenate([row, row])
+            at = np.minimum(np.searchsorted(known, key), max(len(known) - 1, 0))
+            hit = known[at] == key if len(known) else np.zeros(len(key), bool)
+            here, at, rest, key = row[hit], at[hit], row[~hit], key[~hit]
+            key = key[np.argsort(rest, kind="stable")]
+            offsets = np.concatenate([[0], np.cumsum(np.bincount(rest, minlength=n))])
             yield pa.RecordBatch.from_arrays([
-                batch.column("row"), pa.array(np.diff(words.first) + 1, pa.int64()),
-                pa.array(np.bincount(row, minlength=n) + (ends > 0), pa.int64()),
-                pa.array(np.bincount(row, gain[found], n) + np.log10(ends + 1)), pa.array(machine.score(batch.column("text").to_pylist())),
-                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(key[~frequent])),
-            ], ["row", "n_tokens", "known", "gain", "score", "rare"])
+                batch.column("row"), pa.array(length, pa.int64()), pa.array(np.bincount(here[seen[at] > 0], minlength=n), pa.int64()),
+                pa.array(np.bincount(here, base[at], n), pa.float64()), pa.array(np.bincount(here, gain[at], n), pa.float64()),
+                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(key)),
+            ], ["row", "n_tokens", "known", "base", "gain", "rare"])
 
     rows = documents.select(F.struct(*(carry or documents.columns)).alias("row"), "text")
-    scored = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, n_tokens long, known long, gain double, score double, rare array<long>")
+    scored = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, n_tokens long, known long, base double, gain double, rare array<long>")
     scored = written(scored.withColumn("at", F.monotonically_increasing_id()), "language_model")
-    rare = scored.select("at", F.explode("rare").alias("key")).join(counts, "key").groupBy("at").agg(
-        F.count(F.lit(1)).alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_gain"))
-    nothing = F.lit(0)
+    rare = scored.select("at", F.explode("rare").alias("key")).join(automaton, "key").groupBy("at").agg(
+        F.count("seen").alias("more_known"), F.sum(F.log10(F.coalesce("seen", F.lit(0)) + 1)).alias("more_base"), F.sum("gain").alias("more_gain"))
+    n_known = F.col("known") + F.coalesce("more_known", F.lit(0))
+    unseen = float(np.log10(unseen_probability(tokens, distinct)))
     return scored.join(rare, "at", "left").select(
-        "row", "n_tokens", (F.col("known") + F.coalesce("more_known", nothing)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("gain") + F.coalesce("more_gain", nothing) - F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))).alias("base_score"), "score")
+        "row", "n_tokens", n_known.alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),
+        (F.col("gain") + F.coalesce("more_gain", F.lit(0.0)) + (F.col("n_tokens") - n_known) * unseen).alias("score"))
 
 
 def language_model_report(documents: DataFrame) -> DataFrame:

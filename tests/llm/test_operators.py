@@ -135,18 +135,27 @@ def test_terms_that_stand_only_beside_an_address_are_found(spark):
     assert {t.value for r in found for t in r.term} == {"zebulon"}
 
 
-def test_language_model_is_a_distribution_and_counts_tokens(spark, docs, rows):
-    automaton = language_model.learn_automaton(docs)
-    for state in range(min(50, len(automaton.fail))):
-        _, weight = automaton._read(np.full(256, state), np.arange(256))
-        assert (10**weight).sum() == pytest.approx(1)
+def test_language_model_scores_against_brute_force(docs, rows, empty):
     got = {r.row.doc_id: r for r in language_model.score_texts(docs, docs.where("doc_id % 2 = 0"), ["doc_id"]).collect()}
     tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), "\n"] for i, t, *_ in rows}
     count = Counter(w for i, ws in tokens.items() if i % 2 == 0 for w in ws)
-    n, v = sum(count.values()), len(count)
+    after = Counter(p for i, ws in tokens.items() if i % 2 == 0 for p in zip(["\n", *ws], ws))
+    followers = Counter(h for h, _ in after)
+    n, v, d = sum(count.values()), len(count), language_model.DISCOUNT
+
+    def probability(word, history):
+        alone = max(count[word] - d, 0) / n + d * v / n / (v + 1)
+        if history not in count:
+            return alone
+        return (max(after[history, word] - d, 0) + d * followers[history] * alone) / count[history]
+
+    for history in [*list(count)[:20], "never read"]:
+        assert sum(probability(w, history) for w in [*count, "never read"]) == pytest.approx(1)
     for i, ws in tokens.items():
         assert got[i].n_tokens == len(ws) and got[i].n_known == sum(count[w] > 0 for w in ws) and got[i].train_tokens == n
         assert got[i].base_score == pytest.approx(sum(np.log10((count[w] + 1) / (n + v + 1)) for w in ws))
+        assert got[i].score == pytest.approx(sum(np.log10(probability(w, h)) for h, w in zip(["\n", *ws], ws)))
+    assert {r.score for r in language_model.score_texts(docs, empty).collect()} == {0.0}
 
 
 def test_licence_expressions_and_notices():
