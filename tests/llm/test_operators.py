@@ -140,14 +140,17 @@ def test_language_model_scores_against_brute_force(docs, rows, empty):
     tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), "\n"] for i, t, *_ in rows}
     count = Counter(w for i, ws in tokens.items() if i % 2 == 0 for w in ws)
     after = Counter(p for i, ws in tokens.items() if i % 2 == 0 for p in zip(["\n", *ws], ws))
-    followers = Counter(h for h, _ in after)
     n, v, d = sum(count.values()), len(count), language_model.DISCOUNT
+    arcs = {p: k - d for p, k in after.items() if k >= language_model.LEAST_COUNT}
+    left = Counter(count)
+    for (history, _), k in arcs.items():
+        left[history] -= k
 
     def probability(word, history):
         alone = max(count[word] - d, 0) / n + d * v / n / (v + 1)
         if history not in count:
             return alone
-        return (max(after[history, word] - d, 0) + d * followers[history] * alone) / count[history]
+        return (arcs.get((history, word), 0) + left[history] * alone) / count[history]
 
     for history in [*list(count)[:20], "never read"]:
         assert sum(probability(w, history) for w in [*count, "never read"]) == pytest.approx(1)
