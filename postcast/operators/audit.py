@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postcast.columns import CONTENT, MID, PREDICTIONS, TARGET_NAMES, TARGETS, TIME, UID
 from postcast.functions.calendar import calendar_columns
 from postcast.functions.metric import engagement_weight, passes, relative_deviation, total_interactions
+from postcast.session import stored
 
 FIELDS = (UID, MID, TIME, *TARGETS, CONTENT)
 
@@ -74,13 +75,16 @@ def deviation_breakdown(candidates: DataFrame) -> DataFrame:
 
 def cold_start_posts(validation: DataFrame, fit: DataFrame) -> DataFrame:
     """Posts whose author is null or has no post in ``fit`` (exact match)."""
-    known = fit.where(F.col(UID).isNotNull()).select(UID).distinct()
+    known = stored(fit.where(F.col(UID).isNotNull()).select(UID).distinct(), "known_authors")
     return validation.join(known, UID, "left_anti").select(UID, MID, TIME, *TARGETS)
 
 
 def data_profile(fit: DataFrame, validation: DataFrame, unlabelled: DataFrame) -> DataFrame:
     """Rows, authors, zero and heavy posts, empty texts, text volume and cold
-    starts of each set, in one aggregation over the three sets stacked."""
+    starts of each set.
+
+    The three sets are stacked and summed up per author before anything moves.
+    """
     known = fit.where(F.col(UID).isNotNull()).select(UID).distinct().withColumn("_known", F.lit(True))
     total = total_interactions([F.col(t) for t in TARGETS])
     labelled_cols = [UID, CONTENT, total.alias("_total")]
@@ -89,17 +93,23 @@ def data_profile(fit: DataFrame, validation: DataFrame, unlabelled: DataFrame) -
         .unionByName(validation.select(F.lit("validation").alias("set"), *labelled_cols))
         .unionByName(unlabelled.select(F.lit("unlabelled").alias("set"), UID, CONTENT, F.lit(None).cast("long").alias("_total")))
     )
-    flagged = stacked.join(known, UID, "left")
-    cold = F.when(F.col("set") == "fit", F.lit(False)).otherwise(F.col("_known").isNull())
-    labelled_set = F.col("set") != "unlabelled"
-    return flagged.groupBy("set").agg(
+    per_author = stacked.groupBy("set", UID).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(UID).alias("authors"),
-        F.when(labelled_set, F.count_if(F.col("_total") == 0)).alias("zero_posts"),
-        F.when(labelled_set, F.count_if(F.col("_total") > 100)).alias("heavy_posts"),
+        F.count_if(F.col("_total") == 0).alias("zero_posts"),
+        F.count_if(F.col("_total") > 100).alias("heavy_posts"),
         F.count_if(F.col(CONTENT) == "").alias("empty_content"),
-        F.sum(F.length(CONTENT)).cast("long").alias("content_chars"),
-        F.count_if(cold).alias("cold_start_posts"),
+        F.sum(F.length(CONTENT)).alias("content_chars"),
+    )
+    cold = (F.col("set") != "fit") & F.col("_known").isNull()
+    labelled_set = F.col("set") != "unlabelled"
+    return per_author.join(known, UID, "left").groupBy("set").agg(
+        F.sum("rows").alias("rows"),
+        F.count(UID).alias("authors"),
+        F.when(labelled_set, F.sum("zero_posts")).alias("zero_posts"),
+        F.when(labelled_set, F.sum("heavy_posts")).alias("heavy_posts"),
+        F.sum("empty_content").alias("empty_content"),
+        F.sum("content_chars").alias("content_chars"),
+        F.sum(F.when(cold, F.col("rows")).otherwise(F.lit(0).cast("long"))).alias("cold_start_posts"),
     )
 
 
@@ -168,9 +178,10 @@ def cold_start_share(fit: DataFrame, validation: DataFrame, unlabelled: DataFram
         unlabelled.select(F.lit("unlabelled").alias("set"), UID, F.lit(None).cast("long").alias("_w"))
     )
     cold = F.col("_known").isNull()
-    out = stacked.join(known, UID, "left").groupBy("set").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(cold).alias("cold_rows"),
+    per_author = stacked.groupBy("set", UID).agg(F.count(F.lit(1)).alias("rows"), F.sum("_w").alias("_w"))
+    out = per_author.join(known, UID, "left").groupBy("set").agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.when(cold, F.col("rows")).otherwise(F.lit(0).cast("long"))).alias("cold_rows"),
         F.sum("_w").alias("weight"),
         F.sum(F.when(cold, F.col("_w")).otherwise(F.lit(0).cast("long"))).alias("cold_weight"),
     )

@@ -24,14 +24,17 @@ from postcast.columns import (
 from postcast.functions.counts import blend_counts, scale_count, to_count
 from postcast.operators.folds import recent_history
 from postcast.operators.profiles import QUANTILE_COLUMNS, user_means, user_quantiles
+from postcast.session import stored
 
 MEAN_COLUMNS = ("uid_forward_mean", "uid_comment_mean", "uid_like_mean")
 
 
+def attach_statistics(posts: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join of per-author statistics (one row per key) onto posts.
 
-def _attach(posts: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join of per-author statistics (one row per key) onto posts."""
-    return posts.join(stats, list(keys), "left")
+    The statistics are stored first, so that a heavy author's posts are split.
+    """
+    return posts.join(stored(stats, "author_statistics"), list(keys), "left")
 
 
 def mean_prediction_columns(prefix: str = "") -> dict[str, F.Column]:
@@ -56,7 +59,7 @@ def quantile_prediction_columns(scales: Sequence[float] | None = DEFAULT_SCALES,
 
 def with_mean_prediction(posts: DataFrame, history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Adds pred_* columns: each author's rounded history means."""
-    attached = _attach(posts, user_means(history, by), [*by, UID])
+    attached = attach_statistics(posts, user_means(history, by), [*by, UID])
     return attached.withColumns(mean_prediction_columns()).drop(*MEAN_COLUMNS)
 
 
@@ -72,7 +75,7 @@ def with_quantile_prediction(posts: DataFrame, history: DataFrame, quantile: flo
                              by: Sequence[str] = ()) -> DataFrame:
     """Adds pred_* columns: recent-quantile counts, calibrated by ``scales``."""
     stats = recent_quantiles(history, quantile, recent_days, by)
-    attached = _attach(posts, stats, [*by, UID])
+    attached = attach_statistics(posts, stats, [*by, UID])
     return attached.withColumns(quantile_prediction_columns(scales)).drop(*QUANTILE_COLUMNS)
 
 

@@ -22,6 +22,7 @@ from postcast.functions.calendar import calendar_columns
 from postcast.functions.hashing import hash_ngram_batches
 from postcast.functions.text import char_ngrams, text_feature_columns
 from postcast.operators.profiles import user_profile
+from postcast.session import stored
 
 DEFAULT_BUCKETS = 65536
 ENTRY = "struct<index:int,value:double>"
@@ -44,16 +45,18 @@ def feature_table(posts: DataFrame, history: DataFrame, keep: tuple[str, ...] =
 
     Calendar columns come from the loaded posts, text features from their
     content, profile columns from ``history`` (zeros for a null or unseen
-    author). ``keep`` names extra columns to carry along.
+    author). ``keep`` names extra columns to carry along. Texts are measured
+    before the join, so they only move if they are kept.
     """
     text = text_feature_columns(F.col(CONTENT))
-    joined = posts.join(user_profile(history), UID, "left")
-    numeric = (
-        [F.col(c).cast("float").alias(c) for c in CALENDAR_COLUMNS]
-        + [text[c].alias(c) for c in TEXT_FEATURE_COLUMNS]
-        + [F.coalesce(F.col(c).cast("float"), F.lit(0.0).cast("float")).alias(c) for c in PROFILE_COLUMNS]
+    own = posts.select(
+        UID, MID, *keep,
+        *[F.col(c).cast("float").alias(c) for c in CALENDAR_COLUMNS],
+        *[text[c].alias(c) for c in TEXT_FEATURE_COLUMNS],
     )
-    return joined.select(UID, MID, CONTENT, *keep, *numeric)
+    profile = [F.coalesce(F.col(c).cast("float"), F.lit(0.0).cast("float")).alias(c) for c in PROFILE_COLUMNS]
+    joined = own.join(stored(user_profile(history), "author_statistics"), UID, "left")
+    return joined.select(*own.columns, *profile)
 
 
 def char_ngram_table(posts: DataFrame) -> DataFrame:
@@ -96,7 +99,7 @@ def _numeric_entries() -> Column:
 def design_vectors(features: DataFrame, keep: tuple[str, ...] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """uid, mid, ``keep`` and the sparse design vector (numeric block, then text).
 
-    ``features`` is a :func:`feature_table`; the text block is hashed row by
+    ``features`` is a :func:`feature_table` that keeps ``content``; the text block is hashed row by
     row, so the texts never move between tasks.
     """
     offset = len(NUMERIC_FEATURES)

@@ -24,11 +24,16 @@ def validation_fold(posts: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame
     return posts.where(F.col(TIME) >= cutoff_literal(cutoff))
 
 
-def fold_counts(posts: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """One row: fit_rows and validation_rows, in a single pass."""
+def fold_counts(posts: DataFrame, cutoff: str = DEFAULT_CUTOFF, evaluated: Sequence[str] = ()) -> DataFrame:
+    """One row: fit_rows and validation_rows, in a single pass.
+
+    The columns ``evaluated`` are computed on every row on the way, so that the
+    checks of loaded posts fail the job even where later steps skip a column.
+    """
     before = F.col(TIME) < cutoff_literal(cutoff)
     return posts.agg(
-        F.count_if(before).alias("fit_rows"), F.count_if(~before).alias("validation_rows")
+        F.count_if(before).alias("fit_rows"), F.count_if(~before).alias("validation_rows"),
+        *[F.count(c).alias(f"{c}_values") for c in evaluated],
     )
 
 

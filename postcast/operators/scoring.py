@@ -31,6 +31,7 @@ from postcast.functions.metric import (
 )
 from postcast.operators.baselines import (
     MEAN_COLUMNS,
+    attach_statistics,
     mean_prediction_columns,
     quantile_prediction_columns,
     recent_quantiles,
@@ -70,14 +71,13 @@ def candidate_columns(posts: DataFrame, history: DataFrame, quantile_history: Da
     """Posts with both history candidates side by side: m_pred_* and q_pred_*.
 
     The mean candidate is built from ``history``, the quantile one from
-    ``quantile_history`` (default: the same history). Both per-author tables
-    are joined once on the author key.
+    ``quantile_history`` (default: the same history). Both are put into one
+    per-author table, which is joined once.
     """
     quantile_history = history if quantile_history is None else quantile_history
     keys = [*by, UID]
-    joined = posts.join(user_means(history, by), keys, "left").join(
-        recent_quantiles(quantile_history, quantile, recent_days, by), keys, "left"
-    )
+    stats = user_means(history, by).join(recent_quantiles(quantile_history, quantile, recent_days, by), keys, "full")
+    joined = attach_statistics(posts, stats, keys)
     preds = joined.withColumns({**mean_prediction_columns("m_"), **quantile_prediction_columns(scales, "q_")})
     return preds.drop(*MEAN_COLUMNS, *QUANTILE_COLUMNS)
 

@@ -18,6 +18,8 @@ from postcast.columns import (
     MEAN_MODEL,
     MID,
     QUANTILE_MODEL,
+    TARGETS,
+    TIME,
     UID,
 )
 from postcast.operators.baselines import as_count_columns, with_mean_prediction, with_quantile_prediction
@@ -82,9 +84,11 @@ def run_forecast(labelled: DataFrame, unlabelled: DataFrame, cutoff: str = DEFAU
     """Score both history candidates on the holdout and predict with the winner.
 
     ``labelled`` and ``unlabelled`` are loaded posts (see ``operators.loading``).
-    An empty fold raises ``ValueError`` before any model is built.
+    An empty fold raises ``ValueError`` before any model is built, and so does a
+    bad time or count in any row.
     """
-    sizes = fold_counts(labelled, cutoff).first()
+    sizes = fold_counts(labelled, cutoff, evaluated=TARGETS).first()
+    unlabelled.agg(F.count(TIME)).first()
     check_folds(sizes["fit_rows"], sizes["validation_rows"])
     fit, validation = fit_fold(labelled, cutoff), validation_fold(labelled, cutoff)
     board = leaderboard(candidate_rows(validation, fit)).collect()
@@ -129,7 +133,8 @@ def report_frame(spark: SparkSession, result: Forecast, submission_path: str | N
     return spark.createDataFrame([row], REPORT_SCHEMA)
 
 
-def export_forecast(spark: SparkSession, result: Forecast, output_dir: str) -> DataFrame:
+def export_forecast(spark: SparkSession, result: Forecast, output_dir: str,
+                    validation_start: str = DEFAULT_VALIDATION_START) -> DataFrame:
     """Write the predictions, the submission lines and the JSON report under
     ``output_dir``, and point ``result.predictions`` at the written table.
 
@@ -144,7 +149,7 @@ def export_forecast(spark: SparkSession, result: Forecast, output_dir: str) -> D
     result.predict_rows = result.predictions.count()
     submission_path = f"{output_dir}/submission"
     write_submission(submission_lines(result.predictions), submission_path)
-    report = report_frame(spark, result, submission_path)
+    report = report_frame(spark, result, submission_path, validation_start)
     report.coalesce(1).write.mode("overwrite").json(f"{output_dir}/report")
     return report
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from postcast.columns import DEFAULT_SCALES, MID, PREDICTIONS, TARGETS, TIME, UID
 from postcast.functions.counts import to_count
 from postcast.functions.metric import score_aggregates
-from postcast.operators.baselines import quantile_prediction_columns
+from postcast.operators.baselines import attach_statistics, quantile_prediction_columns
 from postcast.operators.profiles import QUANTILE_COLUMNS, user_quantile_grid
 from postcast.operators.scoring import candidate_columns, candidate_rows, leaderboard, select_model, with_precision
 
@@ -56,7 +56,11 @@ def backtest_cutoffs(labelled: DataFrame, cutoffs: Sequence[str] = BACKTEST_CUTO
 
 def recipe_grid(validation: DataFrame, fit: DataFrame, quantiles: Sequence[float] = RECIPE_QUANTILES,
                 days: Sequence[int] = RECIPE_DAYS, scales: Sequence[float] = DEFAULT_SCALES) -> DataFrame:
-    """Scaled recent-quantile scores for every (q, recent_days) pair."""
+    """Scaled recent-quantile scores for every (q, recent_days) pair.
+
+    An author's quantiles of all pairs travel as one map, so each post is joined
+    once and copied for the pairs only afterwards.
+    """
     anchored = fit.withColumn("_anchor", fit.select(F.max(TIME)).scalar())
     windows = F.filter(
         F.array(*[F.lit(int(d)) for d in days]),
@@ -65,9 +69,12 @@ def recipe_grid(validation: DataFrame, fit: DataFrame, quantiles: Sequence[float
     recent = anchored.select("*", F.explode(windows).alias("recent_days")).drop("_anchor")
     quantiles_by_point = user_quantile_grid(recent, quantiles, by=["recent_days"])
     points = [{"q": float(q), "recent_days": int(d)} for q in quantiles for d in days]
-    rows = _explode_grid(validation.select(UID, MID, *TARGETS), points)
-    joined = rows.join(quantiles_by_point, ["recent_days", UID, "q"], "left")
-    predicted = joined.withColumns(quantile_prediction_columns(scales)).drop(*QUANTILE_COLUMNS)
+    point = F.struct("q", "recent_days")
+    per_author = quantiles_by_point.groupBy(UID).agg(
+        F.map_from_entries(F.collect_list(F.struct(point, F.struct(*QUANTILE_COLUMNS)))).alias("_quantiles"))
+    joined = attach_statistics(validation.select(UID, MID, *TARGETS), per_author, [UID])
+    rows = _explode_grid(joined, points).withColumn("_at", F.try_element_at("_quantiles", point))
+    predicted = rows.select("q", "recent_days", *TARGETS, "_at.*").withColumns(quantile_prediction_columns(scales))
     return _scores(predicted, ["q", "recent_days"]).select(
         "q", "recent_days", "indicator_precision", "math_sign_precision", "passed_posts"
     )

@@ -35,6 +35,7 @@ def ingest(spark: SparkSession, lines: DataFrame, curated_path: str, quarantine_
              .partitionBy(FILE).parquet(path))
     finally:
         parsed.unpersist()
-    posts = spark.read.parquet(curated_path).select(*CURATED_COLUMNS)
-    rejects = spark.read.parquet(quarantine_path).select(FILE, "line_no", "line_count", "reason")
-    return Ingested(posts, rejects)
+    files = lines.select(FILE).distinct()
+    posts = spark.read.parquet(curated_path).join(files, FILE, "left_semi").select(*CURATED_COLUMNS)
+    rejects = spark.read.parquet(quarantine_path).join(files, FILE, "left_semi")
+    return Ingested(posts, rejects.select(FILE, "line_no", "line_count", "reason"))

@@ -3,8 +3,10 @@
 ``data_dir`` holds the stored tables (``train_posts``, ``predict_posts``,
 ``post_lines``, ``submission_lines``) as Parquet. Every function reads the
 tables it needs, runs one job of the package on them and returns the result
-as a DataFrame. Jobs that also write files put them in a fresh folder under
-the session's shared folder (``spark.checkpoint.dir``).
+as a DataFrame. Jobs that also write files keep them in a lasting folder for
+the job and data folder under the session's shared folder
+(``spark.checkpoint.dir``): a rerun replaces its outputs, updates its stored
+table or resumes its stream there.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from postcast.functions.metric import engagement_weight, passes, total_interacti
 from postcast.operators import audit, features, profiles, submissions, text_model
 from postcast.operators.baselines import (
     as_count_columns,
+    attach_statistics,
     quantile_prediction_columns,
     with_blend,
     with_mean_prediction,
@@ -48,7 +51,7 @@ from postcast.operators.scoring import select_model as select_of
 from postcast.plans import grids, refresh, text_forecast
 from postcast.plans.forecast import export_forecast, final_predictions, run_forecast
 from postcast.plans.ingest import CURATED_COLUMNS, ingest
-from postcast.session import run_folder, shared_dir
+from postcast.session import job_folder, shared_dir, stored
 from postcast.sources import delivery, tsv
 from postcast.sources.tables import (
     DELIVERY_TABLE,
@@ -255,7 +258,7 @@ def cold_start_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _forecast(spark: SparkSession, data_dir: str, job: str):
     result = run_forecast(labelled(spark, data_dir), unlabelled(spark, data_dir))
-    report = export_forecast(spark, result, run_folder(spark, job))
+    report = export_forecast(spark, result, job_folder(spark, job, data_dir))
     return result, report
 
 
@@ -270,13 +273,13 @@ def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row run report of the forecast."""
-    _, report = _forecast(spark, data_dir, "forecast")
+    _, report = _forecast(spark, data_dir, "validation_report")
     return report
 
 
 def submission_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast as submission lines (uid, mid, 'f,c,l')."""
-    result, _ = _forecast(spark, data_dir, "forecast")
+    result, _ = _forecast(spark, data_dir, "submission_export")
     return submission_lines(result.predictions)
 
 
@@ -296,7 +299,7 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 float features of each validation post (profile over the fit fold)."""
     _, fit, validation = _folds(spark, data_dir)
-    return features.feature_table(validation, fit).drop(CONTENT)
+    return features.feature_table(validation, fit)
 
 
 def char_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,7 +315,7 @@ def hashed_text_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse design vectors of the validation posts."""
     _, fit, validation = _folds(spark, data_dir)
-    return features.design_vectors(features.feature_table(validation, fit))
+    return features.design_vectors(features.feature_table(validation, fit, (CONTENT,)))
 
 
 def text_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,7 +332,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid delivered records as typed posts, written to the curated table."""
-    folder = run_folder(spark, "ingest")
+    folder = job_folder(spark, "ingest", data_dir)
     done = ingest(spark, _lines(spark, data_dir), f"{folder}/posts", f"{folder}/quarantine")
     return done.posts
 
@@ -362,14 +365,13 @@ def limit_rows(spark: SparkSession, data_dir: str, n: int = 200_000,
     delivery.require_files(files, name)
     chosen = lines.join(files.select(delivery.FILE), delivery.FILE, "left_semi")
     posts = delivery.valid_posts(delivery.parsed_delivery(chosen))
-    ordered = posts.join(files, delivery.FILE).orderBy("read_order", delivery.LINE_NO).limit(int(n))
-    return ordered.select(*CURATED_COLUMNS)
+    return delivery.first_records(posts.join(files, delivery.FILE), n).select(*CURATED_COLUMNS)
 
 
 def export_posts_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled posts as headerless TSV records in the delivery dialect (also written)."""
     records = tsv.posts_as_records(read_table(spark, data_dir, LABELLED_TABLE))
-    tsv.write_lines(records, "record", f"{run_folder(spark, 'export')}/posts")
+    tsv.write_lines(records, "record", f"{job_folder(spark, 'export', data_dir)}/posts")
     return records
 
 
@@ -487,7 +489,7 @@ def approx_recent_quantile_baseline(spark: SparkSession, data_dir: str) -> DataF
     """Recent-quantile predictions of validation posts from approximate quantiles."""
     _, fit, validation = _folds(spark, data_dir)
     stats = profiles.approx_user_quantiles(recent_slice(fit), 0.58)
-    joined = validation.select(UID, MID).join(stats, UID, "left")
+    joined = attach_statistics(validation.select(UID, MID), stats, [UID])
     return as_count_columns(joined.withColumns(quantile_prediction_columns(None)))
 
 
@@ -499,7 +501,7 @@ def smoke_forecast(spark: SparkSession, data_dir: str, n_train: int = 200_000,
     raw_l = first_rows(read_in_stored_order(spark, data_dir, LABELLED_TABLE), n_train)
     raw_u = first_rows(read_in_stored_order(spark, data_dir, UNLABELLED_TABLE), n_predict)
     result = run_forecast(load_labelled_posts(raw_l), load_unlabelled_posts(raw_u))
-    export_forecast(spark, result, run_folder(spark, "smoke_forecast"))
+    export_forecast(spark, result, job_folder(spark, "smoke_forecast", data_dir))
     return result.predictions
 
 
@@ -507,34 +509,34 @@ def profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fit-fold author profile upserted with the delivered fit-period posts."""
     _, fit, _ = _folds(spark, data_dir)
     delivered = fit_fold(delivery.valid_posts(delivery.parsed_delivery(_lines(spark, data_dir))))
-    store = f"{run_folder(spark, 'profile_refresh')}/profile"
+    store = f"{job_folder(spark, 'profile_refresh', data_dir)}/profile"
     return refresh.upsert_profile(spark, store, fit, delivered)
 
 
 # Streams -----------------------------------------------------------------------
 
-def _run_stream(spark: SparkSession, job: str, start) -> str:
-    """Run a stream over everything available, then stop; returns its output folder."""
-    folder = run_folder(spark, job)
+def _run_stream(spark: SparkSession, data_dir: str, job: str, start) -> str:
+    """Run a stream over everything new since its last run, then stop; returns its output folder."""
+    folder = job_folder(spark, job, data_dir)
     query = start(f"{folder}/out", f"{folder}/checkpoint")
     query.awaitTermination()
     return f"{folder}/out"
 
 
 def _post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.file_stream(spark, table_path(data_dir, LABELLED_TABLE), streams.RAW_POST_SCHEMA, 1)
+    return streams.file_stream(spark, table_path(data_dir, LABELLED_TABLE), streams.RAW_POST_SCHEMA)
 
 
 def stream_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-author statistics kept current as labelled posts stream in."""
-    out = _run_stream(spark, "stream_user_profile",
+    out = _run_stream(spark, data_dir, "stream_user_profile",
                       lambda o, c: streams.user_profile_stream(_post_stream(spark, data_dir), o, c))
     return streams.published(spark, out)
 
 
 def stream_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily post and interaction totals kept current as posts stream in."""
-    out = _run_stream(spark, "stream_daily_engagement",
+    out = _run_stream(spark, data_dir, "stream_daily_engagement",
                       lambda o, c: streams.daily_engagement_stream(_post_stream(spark, data_dir), o, c))
     return streams.published(spark, out)
 
@@ -542,15 +544,15 @@ def stream_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_validation_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running weighted score of the mean baseline as validation posts stream in."""
     _, fit, _ = _folds(spark, data_dir)
-    means = profiles.user_means(fit)
-    out = _run_stream(spark, "stream_validation_score",
+    means = stored(profiles.user_means(fit), "author_statistics")
+    out = _run_stream(spark, data_dir, "stream_validation_score",
                       lambda o, c: streams.validation_score_stream(_post_stream(spark, data_dir), means, o, c))
     return streams.published(spark, out)
 
 
 def stream_recent_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-author recent 0.58 quantiles kept current as posts stream in."""
-    out = _run_stream(spark, "stream_recent_quantiles",
+    out = _run_stream(spark, data_dir, "stream_recent_quantiles",
                       lambda o, c: streams.recent_quantiles_stream(_post_stream(spark, data_dir), o, c))
     return streams.published(spark, out)
 
@@ -558,16 +560,16 @@ def stream_recent_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_submission_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts and scores of submitted runs as their lines stream in."""
     _, _, validation = _folds(spark, data_dir)
-    source = streams.file_stream(spark, table_path(data_dir, SUBMISSION_TABLE), streams.SUBMISSION_SCHEMA, 1)
-    out = _run_stream(spark, "stream_submission_scores",
+    source = streams.file_stream(spark, table_path(data_dir, SUBMISSION_TABLE), streams.SUBMISSION_SCHEMA)
+    out = _run_stream(spark, data_dir, "stream_submission_scores",
                       lambda o, c: streams.submission_scores_stream(source, validation, o, c))
     return streams.published(spark, out)
 
 
 def stream_ingest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered records assembled, checked and stored as their lines stream in."""
-    source = streams.file_stream(spark, table_path(data_dir, DELIVERY_TABLE), streams.LINE_SCHEMA, 1)
-    out = _run_stream(spark, "stream_ingest_delivery", lambda o, c: streams.delivery_stream(source, o, c))
+    source = streams.file_stream(spark, table_path(data_dir, DELIVERY_TABLE), streams.LINE_SCHEMA)
+    out = _run_stream(spark, data_dir, "stream_ingest_delivery", lambda o, c: streams.delivery_stream(source, o, c))
     streams.flush_pending(spark, out)
     return streams.delivered_posts(spark, out)
 
@@ -637,7 +639,7 @@ def forecast_with_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast with the text blend as a third candidate."""
     result = _text_forecast(spark, data_dir)
     out = text_forecast.final_output(result)
-    folder = run_folder(spark, "forecast_with_text")
+    folder = job_folder(spark, "forecast_with_text", data_dir)
     out.write.mode("overwrite").parquet(f"{folder}/predictions")
     out = spark.read.parquet(f"{folder}/predictions")
     tsv.write_submission(tsv.submission_lines(out), f"{folder}/submission")

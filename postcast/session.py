@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: wall-clock timestamps are interpreted without
 # a zone, adaptive execution re-plans joins and partition counts at run time
@@ -70,8 +70,22 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of ``job``."""
-    base = shared_dir(spark)
-    folder = f"{base}/{job}/{uuid.uuid4().hex[:12]}"
-    if "://" not in folder:
-        os.makedirs(folder, exist_ok=True)
-    return folder
+    return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex[:12]}"
+
+
+def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The lasting folder of ``job`` for one data folder: a rerun finds there what
+    earlier runs stored."""
+    return f"{shared_dir(spark)}/{job}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    Adaptive execution splits a heavy key of a join only if both sides are plainly
+    shuffled. An aggregate is not, since it already stands by its key; read back
+    from a table it is.
+    """
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

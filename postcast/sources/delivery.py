@@ -231,3 +231,19 @@ def selected_files(lines: DataFrame, name: str = DEFAULT_DELIVERY_NAME) -> DataF
 def require_files(files: DataFrame, name: str) -> None:
     if files.limit(1).count() == 0:
         raise FileNotFoundError(f"no file named {name!r} and no '{name}.part*' files in the delivery")
+
+
+def first_records(records: DataFrame, n: int, block_lines: int = 50_000) -> DataFrame:
+    """The first ``n`` records by file (``read_order``) and line, in no set order.
+
+    Blocks of lines are counted and the counts summed up; rows are numbered only
+    within the blocks that begin below ``n``, so no task holds more than a block.
+    """
+    block = ["read_order", "_block"]
+    placed = records.withColumn("_block", F.floor(F.col(LINE_NO) / block_lines))
+    before = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    begins = placed.groupBy(*block).agg(F.count(F.lit(1)).alias("_n")).select(
+        *block, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_begin")).where(F.col("_begin") < int(n))
+    place = F.row_number().over(Window.partitionBy(*block).orderBy(LINE_NO))
+    return placed.join(begins, block).withColumn("_place", F.col("_begin") + place).where(
+        F.col("_place") <= int(n)).drop("_block", "_begin", "_place")
