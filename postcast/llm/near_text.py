@@ -174,7 +174,7 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
         members.select("id").distinct(), "id", "left_semi"), "near_text")
     links, tried, groups, turn = None, None, None, 0
     while True:
-        order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
+        order = F.xxhash64("id", "band", F.lit(turn)) if turn else F.col("id")
         pivots = members.groupBy("band").agg(
             F.min_by("id", order).alias("pivot"), F.min_by("group", order).alias("pivot_group"),
             F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
@@ -190,7 +190,10 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
         links = found if links is None else links.union(found)
         groups = connected_components(links)
         members = members.select("id", "band").join(groups, members["id"] == groups["node"], "left").select(
-            "id", "band", F.coalesce("root", "id").alias("group")).checkpoint()
+            "id", "band", F.coalesce("root", "id").alias("group"))
+        # A band whose texts are all in one group has nothing more to tell.
+        unsettled = members.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+        members = members.join(unsettled, "band", "left_semi").checkpoint()
         turn += 1
     known = signed.select("id", "digest").join(first.select("digest", "first"), "digest", "left")
     if groups is None:
