@@ -8,10 +8,11 @@ coordinate. Two texts agree at a coordinate with a probability equal to their
 weighted Jaccard similarity, and the work follows the number of darts, not
 elements times coordinates.
 
-Signatures are cut into bands. Texts that share a band are compared with one
-pivot text of that band, never all with all, and an exact similarity decides.
-This repeats with other pivots while bands still hold texts of different
-groups and new links turn up.
+Signatures are cut into bands. Texts that share a band are compared with a pivot
+text of that band, and an exact similarity decides. Most bands are then settled:
+their texts are all in one group. The others go on with more and more pivots until
+they are settled too or each of their texts has been a pivot, so no two texts that
+share a band stay apart without a comparison.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ LEAST_SIMILARITY = 0.8
 BANDS = 25
 BAND_SIZE = 5
 
+# A band that stays unsettled has so many times more pivots in the next turn.
+PIVOT_GROWTH = 4
+
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -174,26 +178,32 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
         members.select("id").distinct(), "id", "left_semi"), "near_text")
     links, tried, groups, turn = None, None, None, 0
     while True:
-        order = F.xxhash64("id", "band", F.lit(turn)) if turn else F.col("id")
-        pivots = members.groupBy("band").agg(
-            F.min_by("id", order).alias("pivot"), F.min_by("group", order).alias("pivot_group"),
-            F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        pairs = members.join(pivots, "band").where(F.col("group") != F.col("pivot_group")).select(
+        order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
+        # A band whose texts are all in one group has nothing more to tell.
+        bands = members.groupBy("band").agg(
+            F.count(F.lit(1)).alias("n"), F.min_by("id", order).alias("first_pivot"),
+            F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band", "n", "first_pivot")
+        drawn = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30) * F.col("n") < PIVOT_GROWTH ** turn
+        serves = (F.col("id") == F.col("first_pivot")) | (drawn if turn else F.lit(False))
+        members = members.join(bands, "band").select("id", "band", "group", serves.alias("serves")).checkpoint()
+        if members.isEmpty():
+            break
+        pivots = members.where("serves").select("band", F.col("id").alias("pivot"), F.col("group").alias("pivot_group"))
+        pairs = members.join(pivots, "band").where(
+            (F.col("group") != F.col("pivot_group")) & (~F.col("serves") | (F.col("id") < F.col("pivot")))).select(
             F.least("pivot", "id").alias("a"), F.greatest("pivot", "id").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
-        found = _verified(pairs, texts, least, counted).checkpoint()
-        if found.isEmpty():
-            break
         tried = pairs if tried is None else tried.union(pairs)
-        links = found if links is None else links.union(found)
-        groups = connected_components(links)
-        members = members.select("id", "band").join(groups, members["id"] == groups["node"], "left").select(
-            "id", "band", F.coalesce("root", "id").alias("group"))
-        # A band whose texts are all in one group has nothing more to tell.
-        unsettled = members.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        members = members.join(unsettled, "band", "left_semi").checkpoint()
+        found = _verified(pairs, texts, least, counted).checkpoint()
+        # A pivot has met every text of its band, so the band goes on without it.
+        members = members.where("not serves").select("id", "band", "group")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            groups = connected_components(links)
+            members = members.select("id", "band").join(groups, members["id"] == groups["node"], "left").select(
+                "id", "band", F.coalesce("root", "id").alias("group"))
         turn += 1
     known = signed.select("id", "digest").join(first.select("digest", "first"), "digest", "left")
     if groups is None:

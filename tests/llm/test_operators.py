@@ -65,6 +65,19 @@ def test_near_duplicate_groups(docs, rows, empty):
     assert near_text.near_duplicate_groups(empty).count() == 0
 
 
+def test_near_copies_inside_a_crowd_just_under_the_threshold(spark):
+    # Made-up texts that share a long passage: 0.77 alike, and 0.82 in each of 40 pairs.
+    passage = " ".join(f"p{k}" for k in range(178))
+    texts = []
+    for i in range(400):
+        own = [f"t{i}x{k}" for k in range(26)]
+        if i % 10 == 1:
+            own[:6] = [f"t{i - 1}x{k}" for k in range(6)]
+        texts.append((i, f"{passage} {' '.join(own)}"))
+    got = near_text.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["id"]: r["group"] for r in got} == {i: i - (i % 10 == 1) for i in range(400)}
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(5)
     keys = rng.integers(1, 2**62, 300).astype(np.uint64)
