@@ -1,7 +1,7 @@
 """Scores texts with a weighted backoff automaton over words.
 
 Every word of the corpus is a state: the history of the word that follows it. An
-arc reads a word that the corpus repeats there and carries its smoothed
+arc reads a word that the corpus has there and carries its smoothed
 log-probability; all other words take the state's failure arc, which costs the
 weight of backing off, and are read without a history. A text is read once from
 left to right, its state being the last word, and the weights are added up.
@@ -30,12 +30,14 @@ from postcast.llm.storage import written
 from postcast.llm.textscan import NOT_SPACE, Words, WordScanner, slices
 
 DISCOUNT = 0.75  # taken from every count and given to what was not seen
-LEAST_COUNT = 2  # of a pair of words, to be an arc; what occurs once is mostly chance
 
 # Arcs that make up this share of the corpus or more go to every task. There are at
 # most 2 / LEAST_SHARE of them, however large the corpus is.
 LEAST_SHARE = 2e-6
 
+# Distinct pairs of words that a task counts before it hands them on.
+_FLUSH = 1 << 21
+
 _END = np.uint64(0x9E3779B97F4A7C15)
 _ONE, _REST = np.uint64(1), np.uint64(63)
 
@@ -48,17 +50,33 @@ def _steps(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(words.first) - 1), np.diff(words.first) + 1), state, np.roll(state, -1)
 
 
+def _merged(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """State, token and count of the distinct pairs in ``parts``."""
+    state, token, n = (np.concatenate(x) for x in zip(*parts))
+    _, at, where = np.unique(_arc_keys(state, token), return_index=True, return_inverse=True)
+    return state[at], token[at], np.bincount(where, n, len(at)).astype(np.int64)
+
+
 def _count_arcs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of pairs of words and, with a null token, of words."""
-    scanner = WordScanner(NOT_SPACE)
+    """Counts of pairs of words, merged over the task as far as memory allows."""
+    def rows(state: np.ndarray, token: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        whole = pa.RecordBatch.from_arrays([pa.array(state.view(np.int64)), pa.array(token.view(np.int64)), pa.array(n)], ["state", "token", "n"])
+        for at in range(0, len(n), 1 << 16):
+            yield whole.slice(at, 1 << 16)
+
+    scanner, parts, merged, waiting = WordScanner(NOT_SPACE), [], 0, 0
     for batch in slices(batches, "text"):
         _, state, token = _steps(scanner.scan(batch.column("text")))
-        _, at, n = np.unique(_arc_keys(state, token), return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(state[at].view(np.int64)), pa.array(token[at].view(np.int64)), pa.array(n)], ["state", "token", "n"])
-        word, n = np.unique(state, return_counts=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(word.view(np.int64)), pa.nulls(len(word), pa.int64()), pa.array(n)], ["state", "token", "n"])
+        parts.append(_merged([(state, token, np.ones(len(state), np.int64))]))
+        waiting += len(parts[-1][2])
+        if waiting > max(merged, _FLUSH // 4):
+            parts = [_merged(parts)]
+            merged, waiting = len(parts[0][2]), 0
+            if merged > _FLUSH:
+                yield from rows(*parts.pop())
+                merged = 0
+    if parts:
+        yield from rows(*_merged(parts))
 
 
 def _arc_keys(state: np.ndarray, token: np.ndarray) -> np.ndarray:
@@ -77,13 +95,9 @@ def learn_automaton(texts: DataFrame) -> tuple[DataFrame, int, int]:
     arc (``seen`` is null): ``key``, ``n`` and ``gain``. A word's gain is its log10
     probability without a history plus the weight of its failure arc.
     """
-    counts = written(texts.select("text").mapInArrow(_count_arcs, "state long, token long, n long").groupBy("state", "token").agg(
-        F.sum("n").alias("n")).where(F.col("token").isNull() | (F.col("n") >= LEAST_COUNT)), "language_model")
-    is_word = F.col("token").isNull()
-    states = written(counts.groupBy("state").agg(
-        F.sum(F.when(is_word, F.col("n"))).alias("seen"),
-        F.sum(F.when(is_word, F.col("n")).otherwise(DISCOUNT - F.col("n"))).alias("left")), "language_model")
-    arcs = counts.where(~is_word)
+    arcs = written(texts.select("text").mapInArrow(_count_arcs, "state long, token long, n long").groupBy("state", "token").agg(
+        F.sum("n").alias("n")), "language_model")
+    states = written(arcs.groupBy("state").agg(F.sum("n").alias("seen"), (DISCOUNT * F.count(F.lit(1))).alias("left")), "language_model")
     tokens, distinct = states.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count(F.lit(1))).first()
     alone = (F.col("seen") - DISCOUNT) / max(tokens, 1) + unseen_probability(tokens, distinct)
     states = states.withColumn("alone", alone)
