@@ -60,7 +60,8 @@ def lexicon(contexts: DataFrame, toxic_share: float) -> tuple[list[str], list[st
     """Words and stems whose presence marks a toxic text.
 
     A term needs so many witnesses that hardly any of all candidates would get
-    there by chance. Of nested stems the shortest is kept.
+    there by chance. Of nested stems the shortest is kept. Words that begin with a
+    stem stay, because only whole words are found misspelled.
     """
     if not 0 < toxic_share < 1:
         return [], []
@@ -80,30 +81,30 @@ def lexicon(contexts: DataFrame, toxic_share: float) -> tuple[list[str], list[st
     for found in sorted(r.stem for r in stems.where(strong).select("stem").collect()):
         if not shortest or not found.startswith(shortest[-1]):
             shortest.append(found)
-    whole = [r.word for r in words.where(strong).select("word").collect()]
-    return sorted(w for w in whole if not any(w.startswith(s) for s in shortest)), shortest
+    return sorted(r.word for r in words.where(strong).select("word").collect()), shortest
 
 
 class EditAutomaton:
     """A deterministic automaton over letters; ``edits[state]`` is the number of
-    edits (0 or 1) between the word read and the closest term, or 255."""
+    edits (0 or 1) between the word read and the closest term, or 255. A stem
+    matches every word that begins with exactly its letters."""
 
     def __init__(self, words: list[str], stems: list[str]) -> None:
         self.children: list[dict[str, int]] = [{}]
         self.word_end, self.stem_end, self.fuzzy = {}, set(), {0}
-        for term in (*words, *stems):
+        for term, whole in (*((w, True) for w in words), *((s, False) for s in stems)):
             node = 0
             for letter in term:
                 if letter not in self.children[node]:
                     self.children.append({})
                     self.children[node][letter] = len(self.children) - 1
                 node = self.children[node][letter]
-                if term in words and len(term) >= FUZZY_LETTERS:
+                if whole and len(term) >= FUZZY_LETTERS:
                     self.fuzzy.add(node)
-            if term in stems:
-                self.stem_end.add(node)
-            else:
+            if whole:
                 self.word_end[node] = len(term)
+            else:
+                self.stem_end.add(node)
         letters = sorted({c for node in self.children for c in node})
         self.class_of = np.zeros(0x10000, np.uint8 if len(letters) < 255 else np.uint16)
         for k, letter in enumerate(letters):
@@ -126,15 +127,17 @@ class EditAutomaton:
 
     def _closed(self, state: set[tuple[int, int]]) -> frozenset:
         """Adds what a letter missing from the word leads to."""
-        more = {(child, 1) for node, e in state if e == 0 and node >= 0 for child in self.children[node].values() if child in self.fuzzy}
+        if any(e == 0 and (node < 0 or node in self.stem_end) for node, e in state):
+            return frozenset({(-1, 0)})  # past a stem's end: any letters may follow
+        more = {(child, 1) for node, e in state if e == 0 for child in self.children[node].values() if child in self.fuzzy}
         state = state | more
         return frozenset((n, e) for n, e in state if e == 0 or (n, 0) not in state)
 
     def _step(self, state: frozenset, letter: str) -> frozenset:
         reached = set()
         for node, e in state:
-            if node < 0 or node in self.stem_end:
-                reached.add((-1, e))  # past a stem's end: any letters may follow
+            if node < 0:
+                reached.add((node, e))
                 continue
             child = self.children[node].get(letter)
             if child is not None and (e == 0 or child in self.fuzzy):
@@ -145,7 +148,7 @@ class EditAutomaton:
         return self._closed(reached)
 
     def _result(self, state: frozenset) -> int:
-        ends = [e for n, e in state if n < 0 or n in self.stem_end or n in self.word_end and (e == 0 or self.word_end[n] >= FUZZY_LETTERS)]
+        ends = [e for n, e in state if n < 0 or n in self.word_end and (e == 0 or self.word_end[n] >= FUZZY_LETTERS)]
         return min(ends, default=_DEAD)
 
     def run(self, codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:

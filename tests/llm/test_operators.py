@@ -199,6 +199,18 @@ def test_edit_automaton_agrees_with_edit_distance():
         assert automaton.run(codes, np.array([0]), np.array([len(word)]))[0] == (best if best < 2 else 255)
 
 
+def test_misspelled_words_are_found_beside_their_stem(spark):
+    # Invented insults in made-up prose.
+    rng = np.random.default_rng(8)
+    forms = ["grobbel", "grobbels", "grobbelt", "grobbelig", "grobbelaar"]
+    texts = [(prose(rng, 20) + (f" {forms[i % 5]} {prose(rng, 5)}" if i < 150 else ""), int(i < 150)) for i in range(300)]
+    terms, stems = toxicity.lexicon(toxicity.term_contexts(spark.createDataFrame(texts, "text string, toxic int")), 0.5)
+    assert terms == sorted(forms) and stems == ["grob"]
+    automaton = toxicity.EditAutomaton(terms, stems)
+    for word, edits in {"grobbel": 0, "grobian": 0, "qrobbel": 1, "gobbel": 1, "grrobbelig": 1, "qrobian": 255, "gro": 255}.items():
+        assert automaton.run(np.array([ord(c) for c in word], np.uint32), np.array([0]), np.array([len(word)]))[0] == edits
+
+
 def test_toxicity_is_learned_from_labels(spark):
     # Invented insults in made-up prose.
     rng = np.random.default_rng(2)
