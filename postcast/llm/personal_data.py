@@ -1,10 +1,10 @@
 """Finds personal data and the terms that give it away.
 
-Addresses and numbers are found by their form. Around them stand terms that may
+Addresses and numbers are found by their form. The same texts hold terms that may
 reveal the same person: after Sanchez and Batet, a term discloses an entity by
 their pointwise mutual information, and it must go if that reaches a set share
 of the entity's own information content. Both are estimated from the corpus: in
-how many texts a term occurs at all, and in how many next to the entity.
+how many texts a term occurs at all, and in how many together with the entity.
 
 All of it is built-in Spark functions.
 """
@@ -25,17 +25,16 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 
 DISCLOSED_SHARE = 0.8  # of an entity's information content
-LEAST_TEXTS = 2  # distinct texts in which a term stands next to the entity
-CONTEXT = 40  # characters on either side of an entity
 
-_TERM_BEFORE = r"(?<=[^\p{L}\p{N}])\p{L}{3,}+(?=[^\p{L}\p{N}])"
+_TERM = r"(?<![\p{L}\p{N}])\p{L}{3,}+(?![\p{L}\p{N}])"
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
-def spans(text: Column, pattern: str, least: str | None = None) -> Column:
+def spans(text: Column, pattern: str, least: str | None = None, among: Column | None = None) -> Column:
     """Start, end (exclusive) and value of all matches; positions in code points.
 
-    A text without a match of the simpler pattern ``least`` is not searched.
+    A text without a match of the simpler pattern ``least`` is not searched. With
+    ``among``, only matches whose lower-cased value is in that array count.
     """
     pieces = F.arrays_zip(
         F.transform(F.split(text, pattern, -1), lambda p: F.length(p)).alias("gap"),
@@ -46,7 +45,8 @@ def spans(text: Column, pattern: str, least: str | None = None) -> Column:
         start = found["at"] + piece["gap"]
         end = start + F.coalesce(F.length(piece["value"]), F.lit(0))
         span = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(piece["value"].isNull(), found["spans"]).otherwise(
+        passed = piece["value"].isNull() if among is None else ~F.coalesce(F.array_contains(among, F.lower(piece["value"])), F.lit(False))
+        return F.struct(end.alias("at"), F.when(passed, found["spans"]).otherwise(
             F.concat(found["spans"], F.array(span))).alias("spans"))
 
     found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda x: x["spans"])
@@ -75,37 +75,61 @@ def base_spans(text: Column) -> dict[str, Column]:
     }
 
 
-def _nearby(text: Column, span: Column) -> Column:
-    """The terms within CONTEXT characters of a span, with their places in the text."""
-    low = F.greatest(span["start"] - CONTEXT, F.lit(0))
-    before = spans(F.substring(text, low + 1, span["start"] - low), _TERM_BEFORE)
-    after = spans(F.substring(text, span["end"] + 1, F.lit(CONTEXT)), _TERM_BEFORE)
+def _replaced(text: Column, marked: Column) -> Column:
+    """``text`` with each span of ``marked`` (start, end, by) replaced by its ``by``."""
+    def replace(done: Column, span: Column) -> Column:
+        kept = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+        fresh = span["start"] >= done["at"]  # a span inside the last one is gone with it
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["out"], kept, F.when(fresh, span["by"]).otherwise("")).alias("out"))
 
-    def placed(found: Column, at: Column) -> Column:
-        return F.transform(found, lambda t: F.struct((t["start"] + at).alias("start"), (t["end"] + at).alias("end"), F.lower(t["value"]).alias("value")))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    return F.aggregate(F.array_sort(marked), start, replace,
+                       lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
 
-    return F.concat(placed(before, low), placed(after, span["end"]))
 
+def _blanked(text: Column, found: Column) -> Column:
+    """``text`` with blanks in place of the spans, so that all else keeps its place."""
+    # A span that begins inside an earlier one only blanks what goes beyond it.
+    def beyond(done: Column, span: Column) -> Column:
+        start = F.greatest(span["start"], done["at"])
+        part = F.struct(start.alias("start"), span["end"].alias("end"), F.repeat(F.lit(" "), span["end"] - start).alias("by"))
+        return F.when(span["end"] <= done["at"], done).otherwise(
+            F.struct(span["end"].alias("at"), F.concat(done["parts"], F.array(part)).alias("parts")))
 
-def _telling_terms(entities: DataFrame, documents: DataFrame, text: str, share: float, least_texts: int) -> DataFrame:
-    """``entity`` and ``term`` of all pairs in which the term discloses the entity."""
-    pairs = entities.select("digest", "entity", F.explode("terms.value").alias("term")).groupBy("entity", "term").agg(
-        F.count_distinct("digest").alias("together")).where(F.col("together") >= least_texts)
-    alone = entities.groupBy("entity").agg(F.count_distinct("digest").alias("entity_texts"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,by:string>>").alias("parts"))
+    return _replaced(text, F.aggregate(F.array_sort(found), start, beyond, lambda done: done["parts"]))
+
+
+def _telling_terms(found: DataFrame, documents: DataFrame, text: str, share: float) -> DataFrame:
+    """``digest`` and ``telling``, the terms of that text that disclose an entity in it."""
+    terms = F.array_distinct(F.transform(F.regexp_extract_all("rest", F.lit(_TERM), F.lit(0)), F.lower))
+    once = written(found.where(F.col("digest").isNotNull()).select("digest", "entities", terms.alias("terms")).dropDuplicates(["digest"]), "personal_data")
+    entities = once.select("digest", F.explode("entities").alias("entity"))
+    alone = entities.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_texts"))
     words = F.array_distinct(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+"))
     counts = documents.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("term_texts"))
     total = F.lit(float(max(documents.count(), 2)))
     content = F.log2(total / F.col("entity_texts"))
-    information = F.log2(F.col("together") * total / (F.col("entity_texts") * F.greatest("term_texts", "together")))
-    return pairs.join(alone, "entity").join(counts, "term").where(
-        (content > 0) & (information >= share * content)).select("entity", "term")
+
+    def information(together: Column) -> Column:
+        return F.log2(together * total / (F.col("entity_texts") * F.greatest("term_texts", together)))
+
+    # A term too common to disclose the entity even if it stood in all its texts is
+    # left out before pairs are counted.
+    pairs = written(entities.join(alone.where(content > 0), "entity").join(
+        once.select("digest", F.explode("terms").alias("term")).join(counts, "term"), "digest").where(
+        information(F.col("entity_texts")) >= share * content), "personal_data")
+    telling = pairs.groupBy("entity", "term").agg(
+        F.count(F.lit(1)).alias("together"), F.first("entity_texts").alias("entity_texts"), F.first("term_texts").alias("term_texts")).where(
+        information(F.col("together")) >= share * content).select("entity", "term")
+    return pairs.select("digest", "entity", "term").join(telling, ["entity", "term"]).groupBy("digest").agg(F.collect_set("term").alias("telling"))
 
 
 def find_personal_data(documents: DataFrame, carry: list[str] | None = None, text: str = "text",
-                       share: float = DISCLOSED_SHARE, least_texts: int = LEAST_TEXTS) -> DataFrame:
+                       share: float = DISCLOSED_SHARE) -> DataFrame:
     """``row`` (a struct of the document's columns, or those in ``carry``), the spans of
-    each kind by form (``email``, ``ip``, ``card``, ``phone``) and ``term``, the places of terms
-    that disclose such a value next to it.
+    each kind by form (``email``, ``ip``, ``card``, ``phone``) and ``term``, all places of
+    terms that disclose such a value in the same text.
 
     A null or empty text has none. Spans of different kinds may overlap. Repeated
     rows are judged one by one, but equal texts count once as evidence.
@@ -114,17 +138,17 @@ def find_personal_data(documents: DataFrame, carry: list[str] | None = None, tex
     rows = documents.select(F.struct(*(carry or documents.columns)).alias("row"), whole.alias("text"))
     found = rows.select("row", "text", *[c.alias(kind) for kind, c in base_spans(F.col("text")).items()])
     everything = F.concat(*KINDS)
-    near = F.transform(everything, lambda s: F.struct(F.lower(s["value"]).alias("entity"), _nearby(F.col("text"), s).alias("terms")))
+    holds = F.size(everything) > 0
     found = written(found.select(
-        "row", F.monotonically_increasing_id().alias("at"), F.when(F.size(everything) > 0, F.xxhash64("text")).alias("digest"), *KINDS,
-        F.when(F.size(everything) > 0, near).alias("near")), "personal_data")
-    entities = found.where(F.col("digest").isNotNull()).select("at", "digest", F.inline("near"))
-    telling = _telling_terms(entities, documents, text, share, least_texts)
-    places = entities.select("at", "entity", F.inline("terms")).withColumnRenamed("value", "term").join(telling, ["entity", "term"])
-    terms = places.groupBy(F.col("at").alias("place")).agg(
-        F.array_sort(F.collect_set(F.struct("start", "end", F.col("term").alias("value")))).alias("term"))
-    return found.join(terms, found["at"] == terms["place"], "left").select(
-        "row", *KINDS, F.coalesce("term", F.array().cast(_SPANS)).alias("term"))
+        "row", *KINDS, F.when(holds, F.xxhash64("text")).alias("digest"),
+        F.when(holds, F.array_distinct(F.transform(everything, lambda s: F.lower(s["value"])))).alias("entities"),
+        F.when(holds, _blanked(F.col("text"), everything)).alias("rest")), "personal_data")
+    telling = _telling_terms(found, documents, text, share)
+    none = F.array().cast(_SPANS)
+    # Texts without an entity stay out of the join, where their null keys would meet in one task.
+    holding = found.where(F.col("digest").isNotNull()).join(telling, "digest", "left").select("row", *KINDS, F.when(
+        F.col("telling").isNotNull(), spans(F.col("rest"), _TERM, among=F.col("telling"))).otherwise(none).alias("term"))
+    return holding.union(found.where(F.col("digest").isNull()).select("row", *KINDS, none.alias("term")))
 
 
 def sanitised(documents: DataFrame, text: str = "text", **thresholds) -> DataFrame:
@@ -136,14 +160,7 @@ def sanitised(documents: DataFrame, text: str = "text", **thresholds) -> DataFra
         by = F.lit("" if kind == "term" else f"[{kind}]").alias("by")
         return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), by))
 
-    def replace(done: Column, span: Column) -> Column:
-        kept = F.substring(F.col(f"row.{text}"), done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        fresh = span["start"] >= done["at"]  # a span inside the last one is gone with it
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["out"], kept, F.when(fresh, span["by"]).otherwise("")).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate(F.array_sort(F.concat(*map(marked, (*KINDS, "term")))), start, replace,
-                        lambda done: F.concat(done["out"], F.substring(F.col(f"row.{text}"), done["at"] + 1, F.length(F.col(f"row.{text}")))))
+    clean = _replaced(F.col(f"row.{text}"), F.concat(*map(marked, (*KINDS, "term"))))
     return found.select(*[clean.alias(c) if c == text else F.col(f"row.{c}") for c in documents.columns])
 
 

@@ -130,7 +130,9 @@ def test_mixture_reaches_its_targets(spark, docs, empty):
 def test_personal_data_spans_and_sanitised_text(spark):
     # Invented addresses and numbers.
     text = "😀 Mail a.b@c.de, a@b.c_d@e.f; 1.2.3.4.5.6.7.8 300.1.1.1 card 4111 1111 1111 1111 or 4111-1111-1111-1112, +1 (234) 567-8900."
-    frame = spark.createDataFrame([(1, text), (2, None), (3, "a" * 200_000 + "@"), (4, "")], "doc_id long, text string")
+    # The other texts make its words common, so that none of them discloses anything.
+    others = [(k, "mail a card") for k in range(5, 45)]
+    frame = spark.createDataFrame([(1, text), (2, None), (3, "a" * 200_000 + "@"), (4, ""), *others], "doc_id long, text string")
     got = {r.row.doc_id: r for r in personal_data.find_personal_data(frame).collect()}
     assert [s.value for s in got[1].email] == ["a.b@c.de", "a@b.c", "_d@e.f"]
     assert [s.value for s in got[1].ip] == ["1.2.3.4", "5.6.7.8"]
@@ -145,7 +147,17 @@ def test_terms_that_stand_only_beside_an_address_are_found(spark):
     # Invented names and addresses.
     texts = [f"{k} call Zebulon now zeb@x.org at once" for k in range(3)] + [f"{k} call now at once please" for k in range(40)]
     found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
-    assert {t.value for r in found for t in r.term} == {"zebulon"}
+    assert {t.value.lower() for r in found for t in r.term} == {"zebulon"}
+
+
+def test_terms_that_disclose_an_address_of_one_text_are_found_anywhere_in_it(spark):
+    # Invented names and addresses.
+    common = "please call now at once " * 4
+    text = f"Zebulon zeb@x.org {common}and then Quillon, or again zebulon"
+    rows = [(0, text), (1, text)] + [(k, f"{common}and then or again {k}") for k in range(2, 60)]
+    found = {r.row.doc_id: r.term for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert [t.value for t in found[0]] == ["Zebulon", "Quillon", "zebulon"] and found[0] == found[1] and not found[2]
+    assert all(text[t.start:t.end] == t.value for t in found[0])
 
 
 def test_language_model_scores_against_brute_force(docs, rows, empty):
