@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postcast.llm.storage import written
 from postcast.llm.textscan import slices
 
 PROFILE_SIZE = 400
@@ -24,9 +25,10 @@ UNDETERMINED = "und"
 # behind (in units of the largest possible distance).
 SHARPNESS = 40.0
 
-# Mean distance, as a share of the largest possible, from which a text
-# resembles no profile: hardly any of its n-grams occur in the closest one.
-FOREIGN_DISTANCE = 0.97
+# A text is foreign if it lies farther from the closest profile than nearly all
+# labelled texts of its length do from theirs, by this margin.
+USUAL_SHARE = 0.999
+FOREIGN_MARGIN = 0.05
 
 _BLANK = np.uint64(32)
 _FLUSH = 1 << 20
@@ -144,14 +146,43 @@ def identify_language(documents: DataFrame, profiles: DataFrame, carry: list[str
     return rows.mapInArrow(run, f"row {kind}, lang_pred string, score double, distance double")
 
 
-def in_known_language(documents: DataFrame, foreign: float = FOREIGN_DISTANCE) -> DataFrame:
+def _length_class(text: str) -> F.Column:
+    """The binary logarithm of the text's length, rounded down."""
+    return F.floor(F.log2(F.greatest(F.length(F.trim(text)), F.lit(1)))).cast("int")
+
+
+def usual_distances(documents: DataFrame, profiles: DataFrame) -> dict[int, float]:
+    """By length class, the distance within which nearly all labelled texts lie.
+
+    Short texts lie farther from any profile than long ones. Pieces from anywhere in
+    the labelled texts, each twice as long as the last, show how far at every length.
+    """
+    labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(F.trim("text").alias("text"))
+    lengths = F.transform(F.sequence(F.lit(0), _length_class("text")), lambda k: F.pow(F.lit(2), k).cast("int"))
+    pieces = labelled.select(F.explode(F.transform(lengths, lambda n: F.substring(
+        "text", F.pmod(F.xxhash64("text", n), F.length("text") - n + 1).cast("int") + 1, n))).alias("text"))
+    judged = identify_language(pieces.withColumn("class", _length_class("text")), profiles, ["class"])
+    usual = dict(judged.where(F.col("lang_pred") != UNDETERMINED).groupBy("row.class").agg(
+        F.percentile_approx("distance", USUAL_SHARE, 10_000)).collect())
+    # What is usual for a longer text is so for a shorter one.
+    return {k: max(d for n, d in usual.items() if n >= k) for k in range(max(usual, default=-1) + 1)}
+
+
+def in_known_language(documents: DataFrame, margin: float = FOREIGN_MARGIN) -> DataFrame:
     """The documents written in one of the languages that ``lang`` names, unchanged.
 
     Profiles come from all documents with a language. Rejected are texts without
-    a letter and texts that resemble no profile.
+    a letter, texts that share no n-gram with a profile, and texts farther from the
+    closest one than is usual for their length.
     """
-    judged = identify_language(documents, language_profiles(documents))
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("distance") < foreign)).select("row.*")
+    profiles = written(language_profiles(documents), "language")
+    usual = usual_distances(documents, profiles)
+    judged = identify_language(documents, profiles)
+    if not usual:
+        return judged.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    limits = F.array(*[F.lit(usual[k] + margin) for k in sorted(usual)])
+    limit = F.element_at(limits, F.least(_length_class("row.text"), F.lit(max(usual))) + 1)
+    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("distance") < F.least(limit, F.lit(1.0)))).select("row.*")
 
 
 def held_out(key: str, folds: int, fold: int) -> F.Column:

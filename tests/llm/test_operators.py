@@ -245,6 +245,21 @@ def test_languages(spark, docs, rows, empty):
     assert language_id.in_known_language(empty).count() == 0
 
 
+def test_foreign_texts_in_the_same_script_are_rejected_and_short_ones_stay(spark):
+    # Made-up languages: the foreign one shares letters and some syllables with the others.
+    rng = np.random.default_rng(9)
+
+    def speech(syllables, n):
+        return " ".join("".join(rng.choice(syllables, 3)) for _ in range(n))
+
+    known = {"x": ["ba", "do", "ke", "li", "mu"], "y": ["sa", "to", "re", "ni", "lu"]}
+    rows = [(i, speech(known["xy"[i % 2]], 40), "xy"[i % 2]) for i in range(200)]
+    rows += [(1000 + i, speech(["ab", "od", "ek", "il", "um", "ba", "to"], 30), None) for i in range(20)]
+    rows += [(2000 + i, speech(known["xy"[i % 2]], 1)[: 2 + i % 3 * 2], None) for i in range(20)]
+    kept = language_id.in_known_language(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r.doc_id for r in kept} == {*range(200), *range(2000, 2020)}
+
+
 def test_vector_links_against_all_pairs(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(20, 64))
