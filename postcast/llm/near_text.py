@@ -105,6 +105,10 @@ def _shingles(scanner: WordScanner, column: pa.Array, counted: bool) -> tuple[np
     return row[at], key[at], weight
 
 
+def _digest(text: str) -> F.Column:
+    return F.unhex(F.md5(F.col(text).cast("binary")))
+
+
 def band_keys(documents: DataFrame, key: str = "doc_id", text: str = "text", counted: bool = False) -> DataFrame:
     """``id`` and ``bands`` (one 64-bit key per band; none for a text without words)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +126,7 @@ def band_keys(documents: DataFrame, key: str = "doc_id", text: str = "text", cou
                 [batch.column("id"), batch.column("digest"), pa.ListArray.from_arrays(offsets, pa.array(band.ravel().view(np.int64)))],
                 ["id", "digest", "bands"])
 
-    rows = documents.select(F.col(key).alias("id"), F.unhex(F.md5(F.col(text).cast("binary"))).alias("digest"), F.col(text).alias("text"))
+    rows = documents.select(F.col(key).alias("id"), _digest(text).alias("digest"), F.col(text).alias("text"))
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, digest binary, bands array<long>")
 
 
@@ -155,27 +159,21 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float, counted: bool) -
     return text_similarity(with_both, counted).where(F.col("similarity") >= least).select("a", "b")
 
 
-def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text",
-                          least: float = LEAST_SIMILARITY, counted: bool = False) -> DataFrame:
-    """One row per document: ``id`` and ``group``, the smallest id of its group.
-
-    Documents are linked if their texts are equal or the similarity of their
-    shingles is ``least`` or more; groups are what links connect. Every distinct
-    shingle weighs 1, or with ``counted`` as often as it occurs. A text of fewer
-    than five words is one shingle. Texts without words are linked only if equal,
-    and a null text with nothing. Rows that repeat an id share its group; a null id
-    stays alone with a null group.
-    """
+def _grouped_texts(documents: DataFrame, key: str, text: str, least: float, counted: bool) -> tuple[DataFrame, DataFrame]:
+    """``id`` and ``digest`` of every document; and for each distinct text its
+    ``digest`` and ``chosen``, the smallest id of its group and the digest of that text."""
     signed = written(band_keys(documents, key, text, counted), "near_text")
-    # Equal texts: the one with the smallest id stands for all from here on.
+    # Equal texts: one number stands for all from here on. Ids would not do, as
+    # unlike texts may share one.
     first = signed.where(F.col("id").isNotNull() & F.col("digest").isNotNull()).groupBy("digest").agg(
         F.min("id").alias("first"), F.min_by("bands", "id").alias("bands"))
-    first = written(first, "near_text")
-    members = first.select(F.col("first").alias("id"), F.explode("bands").alias("band"))
+    first = written(first.withColumn("node", F.monotonically_increasing_id()), "near_text")
+    members = first.select(F.col("node").alias("id"), F.explode("bands").alias("band"))
     crowded = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = written(members.join(crowded, "band").select("id", "band", F.col("id").alias("group")), "near_text")
-    texts = written(documents.select(F.col(key).alias("id"), F.col(text).alias("text")).join(
-        members.select("id").distinct(), "id", "left_semi"), "near_text")
+    wanted = first.join(members.select(F.col("id").alias("node")).distinct(), "node", "left_semi").select("node", "first", "digest")
+    texts = written(documents.select(F.col(key).alias("first"), _digest(text).alias("digest"), F.col(text).alias("text")).join(
+        wanted, ["first", "digest"]).select(F.col("node").alias("id"), "text"), "near_text")
     links, tried, groups, turn = None, None, None, 0
     while True:
         order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
@@ -205,21 +203,39 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
             members = members.select("id", "band").join(groups, members["id"] == groups["node"], "left").select(
                 "id", "band", F.coalesce("root", "id").alias("group"))
         turn += 1
-    known = signed.select("id", "digest").join(first.select("digest", "first"), "digest", "left")
+    alone = first.select("digest", "node", F.struct("first", "digest").alias("chosen"))
     if groups is None:
-        return known.select("id", F.coalesce("first", "id").alias("group"))
-    return known.join(groups, known["first"] == groups["node"], "left").select(
-        "id", F.when(F.col("id").isNotNull(), F.coalesce("root", "first", "id")).alias("group"))
+        return signed.select("id", "digest"), alone.select("digest", "chosen")
+    rooted = alone.join(groups, "node", "left").select("digest", "chosen", F.coalesce("root", "node").alias("root"))
+    chosen = rooted.groupBy("root").agg(F.min("chosen").alias("chosen"))
+    return signed.select("id", "digest"), rooted.select("digest", "root").join(chosen, "root").select("digest", "chosen")
+
+
+def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text",
+                          least: float = LEAST_SIMILARITY, counted: bool = False) -> DataFrame:
+    """One row per document: ``id`` and ``group``, the smallest id of its group.
+
+    Documents are linked if their texts are equal or the similarity of their
+    shingles is ``least`` or more; groups are what links connect. Every distinct
+    shingle weighs 1, or with ``counted`` as often as it occurs. A text of fewer
+    than five words is one shingle. Texts without words are linked only if equal,
+    and a null text with nothing. Rows that repeat an id are grouped by their own
+    texts; a null id stays alone with a null group.
+    """
+    known, grouped = _grouped_texts(documents, key, text, least, counted)
+    return known.join(grouped, "digest", "left").select(
+        "id", F.when(F.col("id").isNotNull(), F.coalesce("chosen.first", "id")).alias("group"))
 
 
-def without_near_duplicates(documents: DataFrame, key: str = "doc_id") -> DataFrame:
+def without_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The document with the smallest id of each near-duplicate group, unchanged.
 
-    Of rows that repeat an id one stays; rows without an id all stay.
+    Of rows that repeat both id and text one stays; rows without an id all stay.
     """
-    groups = near_duplicate_groups(documents, key)
-    kept = groups.where(F.col("id") == F.col("group")).select(F.col("id").alias(key))
-    return documents.join(kept, key, "left_semi").dropDuplicates([key]).select(documents.columns).union(
+    known, grouped = _grouped_texts(documents, key, text, LEAST_SIMILARITY, False)
+    kept = grouped.select("chosen.*").distinct().union(known.where(F.col("id").isNotNull() & F.col("digest").isNull())).toDF("kept_id", "kept_digest")
+    same = (F.col(key) == F.col("kept_id")) & _digest(text).eqNullSafe(F.col("kept_digest"))
+    return documents.join(kept, same, "left_semi").dropDuplicates([key, text]).select(documents.columns).union(
         documents.where(F.col(key).isNull()))
 
 

@@ -65,6 +65,15 @@ def test_near_duplicate_groups(docs, rows, empty):
     assert near_text.near_duplicate_groups(empty).count() == 0
 
 
+def test_unlike_texts_under_one_id_all_stay(spark):
+    # Made-up texts: id 5 has a copy of text 1, and one of its own.
+    rng = np.random.default_rng(7)
+    a, b, c = (prose(rng, 50) for _ in range(3))
+    frame = spark.createDataFrame([(1, a), (5, a + " more"), (5, b), (5, b), (7, c), (7, None)], "doc_id long, text string")
+    kept = near_text.without_near_duplicates(frame).collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == sorted([(1, a), (5, b), (7, c), (7, "")])
+
+
 def test_near_copies_inside_a_crowd_just_under_the_threshold(spark):
     # Made-up texts that share a long passage: 0.77 alike, and 0.82 in each of 40 pairs.
     passage = " ".join(f"p{k}" for k in range(178))
