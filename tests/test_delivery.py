@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postcast.functions.cleaning import MISSING_VALUE_WORDS
-from postcast.plans.ingest import ingest
+from postcast.plans.ingest import ingest, stored_records
 from postcast.sources import delivery, tsv
 from postcast.sources.tables import read_table
 
@@ -165,16 +165,37 @@ def test_valid_and_rejected_partition_the_records(spark, sf01):
     assert rejected > 0 and valid > 0
 
 
+LINE_SCHEMA = "file_name string, line_no bigint, line string"
+
+
 def test_ingest_rerun_adds_nothing(spark, sf01, tmp_path):
     lines = read_table(spark, sf01, "post_lines")
-    first = ingest(spark, lines, str(tmp_path / "posts"), str(tmp_path / "quarantine"))
+    places = str(tmp_path / "posts"), str(tmp_path / "quarantine")
+    first = ingest(spark, lines, *places)
     n1, r1 = first.posts.count(), first.rejects.count()
-    again = ingest(spark, lines, str(tmp_path / "posts"), str(tmp_path / "quarantine"))
+    again = ingest(spark, lines, *places)
     assert (again.posts.count(), again.rejects.count()) == (n1, r1)
     # A second delivery file adds its own partition and keeps the first.
-    extra = spark.createDataFrame(EDGE_LINES[:1], "file_name string, line_no bigint, line string")
-    more = ingest(spark, extra, str(tmp_path / "posts"), str(tmp_path / "quarantine"))
-    assert more.posts.count() == n1 + 1
+    more = ingest(spark, spark.createDataFrame(EDGE_LINES[:1], LINE_SCHEMA), *places)
+    assert more.posts.count() == 1
+    assert stored_records(spark, places[0], more.posts).count() == n1 + 1
+
+
+def test_ingest_of_files_without_valid_or_without_bad_records(spark, tmp_path):
+    # Made-up deliveries; a file may be named like a number.
+    places = str(tmp_path / "posts"), str(tmp_path / "quarantine")
+    good = "u1\tm1\t2015-03-01 10:00:00\t1\t2\t3\ttext"
+
+    def deliver(*rows):
+        done = ingest(spark, spark.createDataFrame(rows, LINE_SCHEMA), *places)
+        return [[tuple(r)[:2] for r in frame.select("file_name", "line_no").collect()] for frame in (done.posts, done.rejects)]
+
+    assert deliver(("007", 1, good)) == [[("007", 1)], []]
+    assert deliver(("008", 1, "one field")) == [[], [("008", 1)]]
+    assert deliver(("009", 1, "")) == [[], []]
+    # The file comes again, now without a valid record: its old rows go.
+    assert deliver(("007", 2, "one field")) == [[], [("007", 2)]]
+    assert deliver(("007", 3, good)) == [[("007", 3)], []]
 
 
 def test_export_round_trip(spark, sf01, tmp_path):
