@@ -10,11 +10,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postcast.llm.automaton import PatternAutomaton
 from postcast.llm.textscan import ALPHANUMERIC, LOWER, slices
 
 # Phrases by which a text announces its terms, with their labels.
@@ -43,7 +43,7 @@ UNKNOWN_FREEDOM = 0.5
 
 # Characters after a tag in which its expression must lie: a tag ends with its line.
 _EXPRESSION = re.compile(r"(?i)spdx-license-identifier:[ \t]*([^\r\n]*)")
-_TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
+_TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*")
 _BINDING = {"or": 1, "and": 2, "with": 3}
 
 
@@ -101,38 +101,27 @@ def evaluate(expression: str) -> tuple[float, set[str]] | None:
     return values[-1] if values else None
 
 
-def phrase_automaton() -> ahocorasick.Automaton:
-    """Recognises every phrase between blanks; values are (words, phrase)."""
-    automaton = ahocorasick.Automaton()
-    for phrase in (*BASE_PHRASES, *MORE_PHRASES, TAG):
-        automaton.add_word(f" {phrase} ", (len(phrase.split()), phrase))
-    automaton.make_automaton()
-    return automaton
+def phrase_automaton() -> PatternAutomaton:
+    """Recognises every phrase and the identifier tag as runs of words."""
+    return PatternAutomaton(tuple(phrase.encode().split()) for phrase in (*BASE_PHRASES, *MORE_PHRASES, TAG))
 
 
 _SPACED = bytes(int(LOWER[i]) if ALPHANUMERIC[LOWER[i]] else 32 for i in range(256))
 
 
-def scan_text(text: str, automaton: ahocorasick.Automaton) -> tuple[int, list[tuple[str, int]], set[str], float]:
+def scan_text(text: str, automaton: PatternAutomaton) -> tuple[int, list[tuple[str, int]], set[str], float]:
     """Words, base notices (label, first word), all labels and freedom of a text."""
     words = text.encode("utf-8", "replace").translate(_SPACED).split()
-    line = f" {b' '.join(words).decode('utf-8', 'replace')} "
-    notices, labels, freedom = [], set(), []
-    tagged = False
-    for end, (_, phrase) in automaton.iter(line):
+    notices, labels, tagged = [], set(), False
+    for word, found in automaton.find(words):
+        phrase = b" ".join(found).decode()
         if phrase == TAG:
             tagged = True
             continue
         label = BASE_PHRASES.get(phrase)
         if label:
-            notices.append((label, end - len(phrase) - 1))
+            notices.append((label, word))
         labels.add(label or MORE_PHRASES[phrase])
-    # Positions as word numbers: blanks before the phrase, counted once along the line.
-    at = words_before = 0
-    for k, (label, start) in enumerate(notices := sorted(notices, key=lambda n: n[1])):
-        words_before += line.count(" ", at, start)
-        at = start
-        notices[k] = (label, words_before)
     freedom = [FREEDOM[label] for label in labels]
     if tagged:
         for match in _EXPRESSION.finditer(text):
@@ -140,7 +129,7 @@ def scan_text(text: str, automaton: ahocorasick.Automaton) -> tuple[int, list[tu
             if found:
                 freedom.append(found[0])
                 labels |= found[1]
-    return len(words), notices, labels, min(freedom, default=1.0)
+    return len(words), sorted(notices, key=lambda n: n[1]), labels, min(freedom, default=1.0)
 
 
 def scan_licences(documents: DataFrame, carry: list[str] | None = None, text: str = "text") -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postcast.llm import (
-    decontamination, language_id, language_model, licences, mixing, near_text, near_vectors, personal_data, shards, toxicity,
+    collocations, decontamination, language_id, language_model, licences, mixing, near_text, near_vectors, personal_data, shards, toxicity,
+    url_filter,
 )
 from postcast.sources.tables import read_table
 
@@ -58,3 +59,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document."""
     return language_id.language_report(read_table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of each language of the documents."""
+    return collocations.collocation_report(read_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the address of each page is to be read."""
+    return url_filter.url_report(read_table(spark, data_dir, "pages"))
