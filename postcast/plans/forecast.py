@@ -21,11 +21,14 @@ from postcast.columns import (
     TARGETS,
     TIME,
     UID,
+    UNLABELLED_SCHEMA,
 )
 from postcast.operators.baselines import as_count_columns, with_mean_prediction, with_quantile_prediction
 from postcast.operators.folds import check_folds, fit_fold, fold_counts, validation_fold
+from postcast.operators.loading import load_labelled, load_unlabelled
 from postcast.operators.scoring import candidate_rows, leaderboard
-from postcast.sources.tsv import submission_lines, write_submission
+from postcast.session import stored
+from postcast.sources.tsv import read_posts_tsv, submission_lines, write_submission
 
 SCORE_STRUCT = T.StructType(
     [T.StructField("indicator_precision", T.DoubleType()), T.StructField("math_sign_precision", T.DoubleType())]
@@ -154,6 +157,23 @@ def export_forecast(spark: SparkSession, result: Forecast, output_dir: str,
     return report
 
 
+def forecast_from_files(spark: SparkSession, labelled_path: str, unlabelled_path: str, output_dir: str,
+                        cutoff: str = DEFAULT_VALIDATION_START) -> Forecast:
+    """The whole forecast from headerless tab-separated text files.
+
+    ``labelled_path`` is a file (or folder) or stands for its '.part' files. Posts
+    from ``cutoff`` on (a date, or a date and time) are held out for scoring. A
+    missing file, a malformed record, a bad time or an empty fold fails the run.
+    Predictions, submission lines and the report go to ``output_dir``.
+    """
+    # Each file is parsed once; the steps of the forecast read the stored posts.
+    labelled = stored(load_labelled(read_posts_tsv(spark, labelled_path)), "file_posts")
+    unlabelled = stored(load_unlabelled(read_posts_tsv(spark, unlabelled_path, UNLABELLED_SCHEMA)), "file_posts")
+    result = run_forecast(labelled, unlabelled, cutoff)
+    export_forecast(spark, result, output_dir, cutoff)
+    return result
+
+
 def final_predictions(model: str, unlabelled: DataFrame, labelled: DataFrame,
                       cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """uid, mid and the three counts of ``model`` for every unlabelled row."""
@@ -166,6 +186,7 @@ __all__ = [
     "REPORT_SCHEMA",
     "export_forecast",
     "final_predictions",
+    "forecast_from_files",
     "pick_winner",
     "predict_with",
     "report_frame",

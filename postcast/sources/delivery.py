@@ -170,7 +170,7 @@ def split_fields(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(record, F.lit(FIELD_TOKEN), 0), _unquote)
 
 
-def _valid_count(text: Column) -> Column:
+def valid_count(text: Column) -> Column:
     return text.rlike(_COUNT) & text.try_cast("int").isNotNull()
 
 
@@ -180,7 +180,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     f = F.col("_f")
     n = F.size(f)
     time = parse_time(f[2], compact_dates=True)
-    counts_ok = _valid_count(f[3]) & _valid_count(f[4]) & _valid_count(f[5])
+    counts_ok = valid_count(f[3]) & valid_count(f[4]) & valid_count(f[5])
     reason = (
         F.when(n != FIELD_COUNT, F.lit("field_count"))
         .when(~counts_ok, F.lit("count"))
