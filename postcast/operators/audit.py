@@ -191,3 +191,27 @@ def cold_start_share(fit: DataFrame, validation: DataFrame, unlabelled: DataFram
         "weight", F.when(F.col("weight").isNotNull(), F.col("cold_weight")).alias("cold_weight"),
         F.try_divide(F.col("cold_weight").cast("double"), F.col("weight").cast("double")).alias("cold_weight_share"),
     )
+
+
+def template_text_share(posts: DataFrame) -> DataFrame:
+    """Per author: posts, posts whose text another post of the author repeats, and their share.
+
+    A post is a distinct post id of the author; each row without one is a post of its
+    own. Texts are told apart by their SHA-256 digest, and an empty text repeats nothing.
+    Posts are counted per author and text before they meet again, so the author of a
+    million equal texts is a handful of rows.
+    """
+    text = F.when(F.col(CONTENT) != "", F.sha2(F.col(CONTENT), 256))
+    rows = posts.where(F.col(UID).isNotNull()).select(UID, MID, text.alias("text"))
+    # One row per post id and text, and one for all rows without an id.
+    seen = stored(rows.groupBy(UID, MID, "text").agg(F.count(F.lit(1)).alias("rows")).withColumn(
+        "posts", F.when(F.col(MID).isNull(), F.col("rows")).otherwise(1)), "author_texts")
+    repeated = seen.where(F.col("text").isNotNull()).groupBy(UID, "text").agg(F.sum("posts").alias("posts")).where("posts > 1")
+    marked = seen.join(repeated.select(UID, "text", F.lit(True).alias("repeats")), [UID, "text"], "left")
+    # A post id may stand for several texts; it is one post all the same.
+    repeats = F.coalesce("repeats", F.lit(False))
+    known = marked.where(F.col(MID).isNotNull()).groupBy(UID, MID).agg(
+        F.lit(1).cast("long").alias("posts"), F.max(repeats).cast("long").alias("template_posts"))
+    unknown = marked.where(F.col(MID).isNull()).select(UID, MID, "posts", (repeats.cast("long") * F.col("posts")).alias("template_posts"))
+    return known.union(unknown).groupBy(UID).agg(F.sum("posts").alias("posts"), F.sum("template_posts").alias("template_posts")).withColumn(
+        "template_share", F.col("template_posts") / F.col("posts"))

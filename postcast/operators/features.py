@@ -19,7 +19,7 @@ from postcast.columns import (
     UID,
 )
 from postcast.functions.calendar import calendar_columns
-from postcast.functions.hashing import hash_ngram_batches
+from postcast.functions.hashing import bucket_batches, hash_ngram_batches
 from postcast.functions.text import char_ngrams, text_feature_columns
 from postcast.operators.profiles import user_profile
 from postcast.session import stored
@@ -89,6 +89,17 @@ def hashed_text_vectors(posts: DataFrame, buckets: int = DEFAULT_BUCKETS) -> Dat
     return with_hashed_vector(posts.select(CONTENT).distinct(), buckets)
 
 
+def hashed_bucket_collisions(texts: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Per bucket that some n-gram of ``content`` falls into: how many distinct ones share it.
+
+    Each task drops its repeated n-grams before they move, so the shuffle grows with
+    the distinct n-grams and not with the texts.
+    """
+    grams = texts.select(F.explode(char_ngrams(F.col(CONTENT))).alias("ngram")).distinct()
+    hashed = grams.mapInArrow(functools.partial(bucket_batches, buckets=buckets), "bucket int")
+    return hashed.groupBy("bucket").agg(F.count(F.lit(1)).alias("ngrams"))
+
+
 def _numeric_entries() -> Column:
     entries = F.array(
         *[F.struct(F.lit(i).alias("index"), F.col(c).cast("double").alias("value")) for i, c in enumerate(NUMERIC_FEATURES)]

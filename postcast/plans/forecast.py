@@ -7,6 +7,8 @@ row per candidate. Everything else stays distributed.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from postcast.columns import (
     DEFAULT_VALIDATION_START,
     MEAN_MODEL,
     MID,
+    PREDICTIONS,
     QUANTILE_MODEL,
     TARGETS,
     TIME,
@@ -174,6 +177,41 @@ def forecast_from_files(spark: SparkSession, labelled_path: str, unlabelled_path
     return result
 
 
+def forecast_with_delivery(labelled: DataFrame, delivered: DataFrame, unlabelled: DataFrame,
+                           cutoff: str = DEFAULT_CUTOFF) -> Forecast:
+    """The forecast anew with delivered posts in the history, and what it changes.
+
+    ``changed`` tells whether any count of a row differs from the forecast without
+    them. Both forecasts are made side by side on the row, as rows may repeat and ids
+    may be missing.
+    """
+    columns = [UID, MID, TIME, *TARGETS]
+    together = labelled.select(columns).union(delivered.select(columns))
+    before, after = run_forecast(labelled, unlabelled, cutoff), run_forecast(together, unlabelled, cutoff)
+    old = predict_with(before.selected_model, unlabelled.select(UID, MID), fit_fold(labelled, cutoff), labelled)
+    old = old.withColumnsRenamed({p: f"old_{p}" for p in PREDICTIONS})
+    both = predict_with(after.selected_model, old, fit_fold(together, cutoff), together)
+    both = both.withColumn("changed", reduce(or_, [F.col(p) != F.col(f"old_{p}") for p in PREDICTIONS]))
+    after.predictions = as_count_columns(both, (UID, MID, "changed")).select(
+        UID, MID, *TARGETS, F.lit(after.selected_model).alias("selected_model"), "changed")
+    after.notes.append(f"without the delivery {before.selected_model} was selected")
+    return after
+
+
+def author_predictions(labelled: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """The selected candidate as a table: ``uid``, pred_* and ``selected_model``.
+
+    The row without a uid is for authors that are not in it.
+    """
+    fit, validation = fit_fold(labelled, cutoff), validation_fold(labelled, cutoff)
+    sizes = fold_counts(labelled, cutoff, evaluated=TARGETS).first()
+    check_folds(sizes["fit_rows"], sizes["validation_rows"])
+    winner = pick_winner(leaderboard(candidate_rows(validation, fit)).collect())["model"]
+    authors = labelled.select(UID).where(F.col(UID).isNotNull()).distinct()
+    nobody = labelled.sparkSession.createDataFrame([(None,)], f"{UID} string")
+    return predict_with(winner, authors.union(nobody), fit, labelled).withColumn("selected_model", F.lit(winner))
+
+
 def final_predictions(model: str, unlabelled: DataFrame, labelled: DataFrame,
                       cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """uid, mid and the three counts of ``model`` for every unlabelled row."""
@@ -184,9 +222,11 @@ def final_predictions(model: str, unlabelled: DataFrame, labelled: DataFrame,
 __all__ = [
     "Forecast",
     "REPORT_SCHEMA",
+    "author_predictions",
     "export_forecast",
     "final_predictions",
     "forecast_from_files",
+    "forecast_with_delivery",
     "pick_winner",
     "predict_with",
     "report_frame",

@@ -27,9 +27,10 @@ from postcast.columns import (
     TARGETS,
     TIME,
     UID,
+    UNLABELLED_SCHEMA,
 )
 from postcast.functions.metric import engagement_weight, passes, total_interactions
-from postcast.operators import audit, features, profiles, submissions, text_model
+from postcast.operators import audit, drift, features, profiles, submissions, text_model
 from postcast.operators.baselines import (
     as_count_columns,
     attach_statistics,
@@ -38,6 +39,8 @@ from postcast.operators.baselines import (
     with_mean_prediction,
     with_quantile_prediction,
 )
+from postcast.operators.best_triple import BEST_TRIPLE_MODEL, with_best_triple
+from postcast.operators.corrections import merge_versions
 from postcast.operators.folds import check_folds, fit_fold, fold_counts, validation_fold
 from postcast.operators.folds import recent_history as recent_slice
 from postcast.operators.folds import time_split as split_folds
@@ -49,7 +52,7 @@ from postcast.operators.scoring import candidate_columns, candidate_rows, score,
 from postcast.operators.scoring import leaderboard as board_of
 from postcast.operators.scoring import select_model as select_of
 from postcast.plans import grids, refresh, text_forecast
-from postcast.plans.forecast import export_forecast, final_predictions, run_forecast
+from postcast.plans.forecast import author_predictions, export_forecast, final_predictions, forecast_with_delivery, run_forecast
 from postcast.plans.ingest import CURATED_COLUMNS, ingest
 from postcast.session import job_folder, shared_dir, stored
 from postcast.sources import delivery, tsv
@@ -283,6 +286,34 @@ def submission_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return submission_lines(result.predictions)
 
 
+def delivery_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast with a late delivery in the history, and which rows it changes.
+
+    The delivery is taken into the curated posts table first, bad records into its
+    quarantine; submission lines and the report are written anew.
+    """
+    folder = job_folder(spark, "delivery_forecast", data_dir)
+    delivered = ingest(spark, _lines(spark, data_dir), f"{folder}/posts", f"{folder}/quarantine").posts
+    result = forecast_with_delivery(labelled(spark, data_dir), delivered, unlabelled(spark, data_dir))
+    export_forecast(spark, result, folder)
+    return result.predictions
+
+
+def best_triple_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation and final predictions of the best past triple per author.
+
+    Its validation scores are written beside those of the other candidates.
+    """
+    posts, fit, validation = _folds(spark, data_dir)
+    held_out = stored(with_best_triple(validation.select(*TRUTH), fit), "best_triple")
+    final = with_best_triple(unlabelled(spark, data_dir).select(UID, MID), posts)
+    scored = with_precision(held_out).withColumns({"model": F.lit(BEST_TRIPLE_MODEL), "position": F.lit(3)})
+    board = board_of(candidate_rows(validation, fit)).unionByName(board_of(scored))
+    board.coalesce(1).write.mode("overwrite").json(f"{job_folder(spark, 'best_triple_baseline', data_dir)}/leaderboard")
+    both = as_count_columns(held_out.withColumn("set", F.lit("validation")), ("set", UID, MID))
+    return both.union(as_count_columns(final.withColumn("set", F.lit("unlabelled")), ("set", UID, MID)))
+
+
 # Features --------------------------------------------------------------------
 
 def text_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,6 +343,18 @@ def hashed_text_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.hashed_text_vectors(labelled(spark, data_dir))
 
 
+def hashed_bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct n-grams of all texts share each hash bucket."""
+    texts = labelled(spark, data_dir).select(CONTENT).union(unlabelled(spark, data_dir).select(CONTENT))
+    return features.hashed_bucket_collisions(texts)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature moves from the fit fold to the holdout and to the unlabelled posts."""
+    _, fit, validation = _folds(spark, data_dir)
+    return drift.feature_drift(fit, {"validation": validation, "unlabelled": unlabelled(spark, data_dir)})
+
+
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse design vectors of the validation posts."""
     _, fit, validation = _folds(spark, data_dir)
@@ -337,6 +380,17 @@ def ingest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return done.posts
 
 
+def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored and delivered posts as one current row per post, kept as a table that
+    each run replaces as a whole."""
+    folder = job_folder(spark, "merge_corrections", data_dir)
+    delivered = ingest(spark, _lines(spark, data_dir), f"{folder}/delivered", f"{folder}/quarantine").posts
+    columns = [UID, MID, TIME, *TARGETS, CONTENT]
+    merged = merge_versions(labelled(spark, data_dir).select(columns).union(delivered.select(columns)))
+    merged.write.mode("overwrite").parquet(f"{folder}/posts")
+    return spark.read.schema(merged.schema).parquet(f"{folder}/posts")
+
+
 def delivery_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid delivered records with position, line count and first failed rule."""
     return delivery.rejected_records(delivery.parsed_delivery(_lines(spark, data_dir)))
@@ -416,6 +470,11 @@ def post_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.post_key_audit(read_table(spark, data_dir, LABELLED_TABLE))
 
 
+def template_text_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author, the share of posts whose text repeats another of the author's posts."""
+    return audit.template_text_share(labelled(spark, data_dir))
+
+
 def engagement_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean engagement and zero share of labelled posts by weekday and hour."""
     return audit.engagement_by_hour(labelled(spark, data_dir))
@@ -542,14 +601,27 @@ def stream_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_validation_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running weighted score of the mean baseline as validation posts stream in."""
+    """Running weighted score of the mean baseline as validation posts stream in.
+
+    The means come from the first run; restarts go on with them.
+    """
     _, fit, _ = _folds(spark, data_dir)
-    means = stored(profiles.user_means(fit), "author_statistics")
+    means = streams.fixed_table(spark, f"{job_folder(spark, 'stream_validation_score', data_dir)}/means", lambda: profiles.user_means(fit))
     out = _run_stream(spark, data_dir, "stream_validation_score",
                       lambda o, c: streams.validation_score_stream(_post_stream(spark, data_dir), means, o, c))
     return streams.published(spark, out)
 
 
+def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of the unlabelled posts as they stream in, by the model that the
+    holdout selected before the first of them arrived."""
+    model = streams.fixed_table(spark, f"{job_folder(spark, 'stream_forecast', data_dir)}/model",
+                                lambda: author_predictions(labelled(spark, data_dir)))
+    source = streams.file_stream(spark, table_path(data_dir, UNLABELLED_TABLE), UNLABELLED_SCHEMA)
+    out = _run_stream(spark, data_dir, "stream_forecast", lambda o, c: streams.forecast_stream(source, model, o, c))
+    return streams.arrived_predictions(spark, out)
+
+
 def stream_recent_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-author recent 0.58 quantiles kept current as posts stream in."""
     out = _run_stream(spark, data_dir, "stream_recent_quantiles",
@@ -637,10 +709,9 @@ def text_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_with_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast with the text blend as a third candidate."""
-    result = _text_forecast(spark, data_dir)
-    out = text_forecast.final_output(result)
-    folder = job_folder(spark, "forecast_with_text", data_dir)
-    out.write.mode("overwrite").parquet(f"{folder}/predictions")
-    out = spark.read.parquet(f"{folder}/predictions")
-    tsv.write_submission(tsv.submission_lines(out), f"{folder}/submission")
-    return out
+    return text_forecast.export_text_forecast(_text_forecast(spark, data_dir), job_folder(spark, "forecast_with_text", data_dir))[0]
+
+
+def text_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run report of the forecast with the text model, over all three candidates."""
+    return text_forecast.export_text_forecast(_text_forecast(spark, data_dir), job_folder(spark, "text_forecast_report", data_dir))[1]

@@ -66,6 +66,9 @@ REPORTS = {
     "stream_daily_engagement": reports.stream_daily_engagement,
     "export_posts_tsv": reports.export_posts_tsv,
     "cold_start_share": reports.cold_start_share,
+    "best_triple_baseline": reports.best_triple_baseline,
+    "template_text_share": reports.template_text_share,
+    "stream_forecast": reports.stream_forecast,
 }
 
 SQL = reference_sql()

@@ -1,8 +1,12 @@
 """The Huber regression on small invented data with a known answer."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
+from postcast import reports
+from postcast.columns import MEAN_MODEL, NUMERIC_FEATURES, QUANTILE_MODEL, TARGET_NAMES, TEXT_BLEND_MODEL
 from postcast.operators.text_model import LOG_TARGETS, fit_huber, fitted_models
 
 
@@ -62,6 +66,78 @@ def test_columns_of_very_different_scale(spark, planted):
     assert fit.objective <= 1.02 * reference_objective(X, y, s, 0.0005, 0.1)
 
 
+def test_intercept_alone_explains_all(spark):
+    # A balanced feature that says nothing, and one value for all rows.
+    X = np.array([[1.0, 0.5], [-1.0, 0.5]] * 10)
+    fit = fitted(spark, X, np.ones(20), np.ones(20))
+    assert fit.objective < 1e-6 and fit.intercept + 0.5 * fit.coefficients[1] == pytest.approx(1, abs=1e-3)
+
+
+def wide_minimum(X, y, s, alpha, delta, rounds=300):
+    """Minimum of J by reweighted least squares over rows, for more columns than rows."""
+    n = len(y)
+    system = np.zeros((n + 1, n + 1))
+    system[:n, n] = system[n, :n] = 1
+    u = s.copy()
+    for _ in range(rounds):
+        system[:n, :n] = X @ X.T + np.diag(alpha * n / u)
+        a = np.linalg.solve(system, np.append(y, 0))
+        w, b = X.T @ a[:n], a[n]
+        u = s * np.minimum(1.0, delta / np.maximum(np.abs(y - X @ w - b), 1e-300))
+    return huber_objective(X, y, s, w, b, alpha, delta)
+
+
+def test_hashed_features_reach_the_minimum(spark, sf001):
+    """The registered fit on real texts, against an independent solver."""
+    fits = {r.target: r for r in reports.text_regression_fit(spark, sf001).collect()}
+    rows = reports.text_training_set(spark, sf001).collect()
+    X = np.zeros((len(rows), len(NUMERIC_FEATURES) + 65536))
+    for i, row in enumerate(rows):
+        X[i, [e["index"] for e in row.features]] = [e["value"] for e in row.features]
+    s = np.array([r.weight for r in rows], float)
+    for target, label in zip(TARGET_NAMES, LOG_TARGETS):
+        fit, y = fits[target], np.array([r[label] for r in rows])
+        w = np.zeros(X.shape[1])
+        w[[e["index"] for e in fit.coefficients]] = [e["value"] for e in fit.coefficients]
+        assert huber_objective(X, y, s, w, fit.intercept, 0.0005, 0.1) <= 1.02 * wide_minimum(X, y, s, 0.0005, 0.1)
+
+
+def test_forecast_with_text_and_its_report(spark, sf001):
+    """Three candidates; the selected one scores highest, and its counts are the forecast."""
+    report = reports.text_forecast_report(spark, sf001).first()
+    board = {r.model: r for r in reports.leaderboard(spark, sf001).collect()}
+    scores = {r.model: r for r in reports.text_model_score(spark, sf001).collect()}
+    assert set(report.candidate_metrics) == {MEAN_MODEL, QUANTILE_MODEL, TEXT_BLEND_MODEL}
+    for model in board:
+        assert report.candidate_metrics[model].indicator_precision == pytest.approx(board[model].indicator_precision)
+    assert report.candidate_metrics[TEXT_BLEND_MODEL].math_sign_precision == pytest.approx(scores[TEXT_BLEND_MODEL].math_sign_precision)
+    best = max(m.indicator_precision for m in report.candidate_metrics.values())
+    assert report.indicator_precision == best == report.candidate_metrics[report.selected_model].indicator_precision
+    forecast = reports.forecast_with_text(spark, sf001)
+    rows = forecast.collect()
+    assert len(rows) == report.predict_rows and {r.selected_model for r in rows} == {report.selected_model}
+    blend = [tuple(r)[1:] for r in reports.text_blend_candidate(spark, sf001).where("set = 'unlabelled'").collect()]
+    history = [tuple(r) for r in reports.forecast(spark, sf001).drop("selected_model").collect()]
+    chosen = blend if report.selected_model == TEXT_BLEND_MODEL else history
+    assert Counter(tuple(r)[:5] for r in rows) == Counter(chosen)
+
+
+def test_text_predictions_apply_the_fitted_coefficients(spark, sf001):
+    fits = {r.target: r for r in reports.text_regression_fit(spark, sf001).collect()}
+    vectors = reports.design_matrix(spark, sf001).collect()
+    want = Counter()
+    for row in vectors:
+        counts = []
+        for target in TARGET_NAMES:
+            w = {e["index"]: e["value"] for e in fits[target].coefficients}
+            log = sum(w.get(e["index"], 0.0) * e["value"] for e in row.features) + fits[target].intercept
+            counts.append(np.expm1(min(max(log, 0.0), np.log1p(50000))))
+        want[row.uid, row.mid, *(int(np.rint(c)) for c in counts)] += 1
+    got = Counter(tuple(r)[1:] for r in reports.text_model_predictions(spark, sf001).where("set = 'validation'").collect())
+    # Sums in another order may round the odd count the other way.
+    assert sum((got - want).values()) <= 0.01 * len(vectors)
+
+
 def test_planted_signal_is_recovered(spark, planted):
     w = fitted(spark, *planted).coefficients
     assert w[0] == pytest.approx(1.5, abs=0.05) and w[3] == pytest.approx(-0.7, abs=0.05)

@@ -13,7 +13,7 @@ from postcast.functions.counts import blend_counts, inverse_log_target, scale_co
 from postcast.functions.text import char_ngrams, text_feature_columns
 from postcast.operators.baselines import with_mean_prediction, with_quantile_prediction
 from postcast.operators.folds import check_folds, fit_fold, recent_history, time_split, validation_fold
-from postcast.operators.features import hashed_text_vectors
+from postcast.operators.features import hashed_bucket_collisions, hashed_text_vectors
 from postcast.operators.loading import load_labelled
 from postcast.operators.profiles import approx_user_quantiles, user_profile, user_quantiles
 from postcast.operators.scoring import candidate_rows, leaderboard, score, select_model
@@ -194,6 +194,16 @@ def test_hashed_vectors_match_a_scalar_hash(spark):
             assert abs(sum(v * v for _, v in got[text]) - 1) < 1e-12
 
 
+def test_bucket_collisions_count_distinct_ngrams(spark):
+    # Made-up texts: repeats count once, case and an emoji are told apart.
+    texts = ["abab", "abab", "ABab", "a", "", "x  y", "😀a😀a"]
+    rows = spark.createDataFrame([(t,) for t in texts], "content string").repartition(3)
+    grams = {t[i: i + k] for t in (t.replace("  ", " ") for t in texts) for k in (2, 3) for i in range(len(t) - k + 1)}
+    for buckets in (65536, 5):
+        want = Counter(abs(_murmur3_32(g.encode("utf-8"))) % buckets for g in grams)
+        assert {r.bucket: r.ngrams for r in hashed_bucket_collisions(rows, buckets).collect()} == want
+
+
 def test_later_candidate_wins_ties():
     board = [{"model": MEAN_MODEL, "position": 1, "indicator_precision": 0.5},
              {"model": QUANTILE_MODEL, "position": 2, "indicator_precision": 0.5}]
