@@ -32,7 +32,7 @@ PER_LANGUAGE = 2_000
 UNKNOWN_LANGUAGE = "und"
 
 # Words indexed at once. A single longer text is indexed whole.
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 500_000
 # Bits of the bitmap of frequent phrases: 8 MB, whatever the corpus.
 FILTER_BITS = 1 << 26
 _CHUNK_BITS = 1 << 15  # what Spark's bitmap functions put in a row
