@@ -8,11 +8,13 @@ coordinate. Two texts agree at a coordinate with a probability equal to their
 weighted Jaccard similarity, and the work follows the number of darts, not
 elements times coordinates.
 
-Signatures are cut into bands. Texts that share a band are compared with a pivot
-text of that band, and an exact similarity decides. Most bands are then settled:
-their texts are all in one group. The others go on with more and more pivots until
-they are settled too or each of their texts has been a pivot, so no two texts that
-share a band stay apart without a comparison.
+Signatures are cut into bands. Texts that share a band are compared with the most
+typical text of that band, and an exact similarity decides. Most bands are then
+settled: their texts are all in one group. Bands that are not hold crowds, such as
+texts around one long passage, in which comparing each with each would find next to
+nothing. Their texts go through an exact prefix join instead (Chaudhuri et al., 2006;
+Xiao et al., 2008): with shingles ordered from rare to common, two texts that are
+similar enough share one of their first few, and how few follows from both sizes.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postcast.llm.components import connected_components
@@ -36,8 +38,9 @@ LEAST_SIMILARITY = 0.8
 BANDS = 25
 BAND_SIZE = 5
 
-# A band that stays unsettled has so many times more pivots in the next turn.
-PIVOT_GROWTH = 4
+# Texts of a crowd are joined by classes of size, each so many times the one before:
+# the better the sizes are known, the fewer shingles have to be joined.
+SIZE_STEP = 1.05
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -159,6 +162,59 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float, counted: bool) -
     return text_similarity(with_both, counted).where(F.col("similarity") >= least).select("a", "b")
 
 
+def _elements(texts: DataFrame, counted: bool) -> DataFrame:
+    """``id``, ``size`` (elements of the text) and one row per ``element``: a shingle, or
+    with ``counted`` each occurrence of one, so that sizes and overlaps add up weights."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scanner = WordScanner()
+        for batch in slices(batches, "text"):
+            row, key, weight = _shingles(scanner, batch.column("text"), counted)
+            times = weight.astype(np.int64)
+            first = np.repeat(np.cumsum(times) - times, times)
+            row, key = np.repeat(row, times), np.repeat(key, times) + _GOLDEN * (np.arange(len(first)) - first).astype(np.uint64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(row)), pa.array(np.bincount(row, minlength=batch.num_rows)[row]), pa.array(key.view(np.int64))],
+                ["id", "size", "element"])
+
+    return texts.select("id", "text").mapInArrow(run, "id long, size long, element long")
+
+
+def _crowd_pairs(texts: DataFrame, groups: DataFrame, least: float, counted: bool) -> DataFrame:
+    """Pairs ``a``, ``b`` of texts in different groups that may be similar enough, none
+    that is missing. ``groups`` has the ``id`` and ``group`` of every text in question."""
+    elements = written(_elements(texts.join(groups, "id", "left_semi"), counted), "near_text")
+    shared = elements.groupBy("element").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    # Elements of one text alone come first in its order; only their number matters.
+    own = Window.partitionBy("id")
+    placed = elements.join(shared, "element").withColumn(
+        "place", F.col("size") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("texts", "element")))
+    step = float(np.log(SIZE_STEP))
+
+    def size_class(size: F.Column) -> F.Column:
+        return F.floor(F.log(size) / step)
+
+    size = F.col("size").cast("double")
+    # Two texts of this similarity share this part of their sizes' sum. The partner's
+    # size is known by its class; a hair less keeps rounding on the safe side.
+    smallest = F.greatest(size * least, F.exp(F.col("partner") * step)) * (1 - 1e-9)
+    overlap = F.ceil(least / (1 + least) * (size + smallest) - 1e-6)
+    joined = placed.withColumn("class", size_class(size)).select(
+        "*", F.explode(F.sequence(size_class(size * least * (1 - 1e-9)), size_class(size / least * (1 + 1e-9)))).alias("partner"))
+    joined = joined.where(F.col("place") <= F.col("size") - overlap + 1).join(groups, "id").select(
+        "element", F.least("class", "partner").alias("low"), F.greatest("class", "partner").alias("high"), "class", "id", "group")
+    joined = written(joined, "near_text")
+    # Pairs within a group have nothing to add. So all texts of a place but those of its
+    # largest group look for partners there, and a place with one group has no pairs.
+    key = ["element", "low", "high"]
+    largest = joined.groupBy(*key, "group").agg(F.count(F.lit(1)).alias("n")).groupBy(*key).agg(
+        F.max_by("group", "n").alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups")
+    mixed = written(joined.join(largest, key), "near_text")
+    asking = mixed.where("group != largest").select(*key, F.col("id").alias("a"), F.col("group").alias("a_group"), F.col("class").alias("a_class"))
+    met = asking.join(mixed.select(*key, "id", "group", "class"), key).where(
+        (F.col("group") != F.col("a_group")) & ((F.col("low") == F.col("high")) | (F.col("class") != F.col("a_class"))))
+    return met.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+
+
 def _grouped_texts(documents: DataFrame, key: str, text: str, least: float, counted: bool) -> tuple[DataFrame, DataFrame]:
     """``id`` and ``digest`` of every document; and for each distinct text its
     ``digest`` and ``chosen``, the smallest id of its group and the digest of that text."""
@@ -169,43 +225,30 @@ def _grouped_texts(documents: DataFrame, key: str, text: str, least: float, coun
         F.min("id").alias("first"), F.min_by("bands", "id").alias("bands"))
     first = written(first.withColumn("node", F.monotonically_increasing_id()), "near_text")
     members = first.select(F.col("node").alias("id"), F.explode("bands").alias("band"))
-    crowded = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    members = written(members.join(crowded, "band").select("id", "band", F.col("id").alias("group")), "near_text")
+    crowded = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = written(members.join(crowded, "band"), "near_text")
     wanted = first.join(members.select(F.col("id").alias("node")).distinct(), "node", "left_semi").select("node", "first", "digest")
     texts = written(documents.select(F.col(key).alias("first"), _digest(text).alias("digest"), F.col(text).alias("text")).join(
-        wanted, ["first", "digest"]).select(F.col("node").alias("id"), "text"), "near_text")
-    links, tried, groups, turn = None, None, None, 0
-    while True:
-        order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
-        # A band whose texts are all in one group has nothing more to tell.
-        bands = members.groupBy("band").agg(
-            F.count(F.lit(1)).alias("n"), F.min_by("id", order).alias("first_pivot"),
-            F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band", "n", "first_pivot")
-        drawn = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30) * F.col("n") < PIVOT_GROWTH ** turn
-        serves = (F.col("id") == F.col("first_pivot")) | (drawn if turn else F.lit(False))
-        members = members.join(bands, "band").select("id", "band", "group", serves.alias("serves")).checkpoint()
-        if members.isEmpty():
-            break
-        pivots = members.where("serves").select("band", F.col("id").alias("pivot"), F.col("group").alias("pivot_group"))
-        pairs = members.join(pivots, "band").where(
-            (F.col("group") != F.col("pivot_group")) & (~F.col("serves") | (F.col("id") < F.col("pivot")))).select(
-            F.least("pivot", "id").alias("a"), F.greatest("pivot", "id").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        tried = pairs if tried is None else tried.union(pairs)
-        found = _verified(pairs, texts, least, counted).checkpoint()
-        # A pivot has met every text of its band, so the band goes on without it.
-        members = members.where("not serves").select("id", "band", "group")
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            groups = connected_components(links)
-            members = members.select("id", "band").join(groups, members["id"] == groups["node"], "left").select(
-                "id", "band", F.coalesce("root", "id").alias("group"))
-        turn += 1
+        wanted, ["first", "digest"]).select(F.col("node").alias("id"), "text").dropDuplicates(["id"]), "near_text")
+    # The text that shares its bands with most others is the most typical one.
+    typical = members.groupBy("id").agg(F.sum("n").alias("near"))
+    pivots = members.join(typical, "id").groupBy("band").agg(F.min_by("id", F.struct(-F.col("near"), F.col("id"))).alias("pivot"))
+    pairs = members.join(pivots, "band").where("id != pivot").select(
+        F.least("pivot", "id").alias("a"), F.greatest("pivot", "id").alias("b")).distinct()
+    links = written(_verified(pairs, texts, least, counted), "near_text")
+
+    def grouped(ids: DataFrame, groups: DataFrame) -> DataFrame:
+        return ids.join(groups, ids["id"] == groups["node"], "left").select(*ids.columns, F.coalesce("root", "id").alias("group"))
+
+    groups = connected_components(links)
+    bands = grouped(members.where("n > 2").select("id", "band"), groups)
+    unsettled = bands.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band")
+    crowd = written(bands.join(unsettled, "band").select("id", "group").distinct(), "near_text")
+    if not crowd.isEmpty():
+        more = written(_verified(_crowd_pairs(texts, crowd, least, counted), texts, least, counted), "near_text")
+        if not more.isEmpty():
+            groups = connected_components(links.union(more))
     alone = first.select("digest", "node", F.struct("first", "digest").alias("chosen"))
-    if groups is None:
-        return signed.select("id", "digest"), alone.select("digest", "chosen")
     rooted = alone.join(groups, "node", "left").select("digest", "chosen", F.coalesce("root", "node").alias("root"))
     chosen = rooted.groupBy("root").agg(F.min("chosen").alias("chosen"))
     return signed.select("id", "digest"), rooted.select("digest", "root").join(chosen, "root").select("digest", "chosen")
@@ -217,7 +260,8 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
 
     Documents are linked if their texts are equal or the similarity of their
     shingles is ``least`` or more; groups are what links connect. Every distinct
-    shingle weighs 1, or with ``counted`` as often as it occurs. A text of fewer
+    shingle weighs 1, since a line that is repeated more often makes no new text; with
+    ``counted`` it weighs as often as it occurs. A text of fewer
     than five words is one shingle. Texts without words are linked only if equal,
     and a null text with nothing. Rows that repeat an id are grouped by their own
     texts; a null id stays alone with a null group.
@@ -233,9 +277,13 @@ def without_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str
     Of rows that repeat both id and text one stays; rows without an id all stay.
     """
     known, grouped = _grouped_texts(documents, key, text, LEAST_SIMILARITY, False)
-    kept = grouped.select("chosen.*").distinct().union(known.where(F.col("id").isNotNull() & F.col("digest").isNull())).toDF("kept_id", "kept_digest")
-    same = (F.col(key) == F.col("kept_id")) & _digest(text).eqNullSafe(F.col("kept_digest"))
-    return documents.join(kept, same, "left_semi").dropDuplicates([key, text]).select(documents.columns).union(
+    kept = grouped.select("chosen.*").distinct().union(known.where(F.col("id").isNotNull() & F.col("digest").isNull()))
+    # Compared by position, so that no column of the documents clashes.
+    rows = documents.select(F.struct(documents.columns).alias("row"), F.col(key).alias("id"), _digest(text).alias("text_digest"))
+    kept = kept.toDF("kept_id", "kept_digest")
+    same = (F.col("id") == F.col("kept_id")) & F.col("text_digest").eqNullSafe(F.col("kept_digest"))
+    # Of rows equal in both, the least by its other columns stays.
+    return rows.join(kept, same, "left_semi").groupBy("id", "text_digest").agg(F.min("row").alias("row")).select("row.*").union(
         documents.where(F.col(key).isNull()))
 
 

@@ -285,3 +285,41 @@ def test_vector_links_against_all_pairs(spark):
     found = np.array([got[i].n_links for i in range(240)])
     assert (found <= expected).all() and found.sum() >= 0.9 * expected.sum()
     assert all(got[i].n_links == 0 and got[i].kept for i in range(300, 305)) and len(got) == 245
+
+
+def test_near_copies_in_crowds_of_any_size(spark):
+    """Every link of made-up crowds, in sets and with counted shingles, against all pairs."""
+    rng = np.random.default_rng(11)
+    texts = []
+    for crowd in range(3):
+        base = [f"c{crowd}w{k}" for k in range(140)]
+        for _ in range(70):
+            text = list(base[: int(rng.integers(90, 141))])
+            for at in rng.integers(0, len(text), int(rng.integers(0, 6))):
+                text[at] = f"x{rng.integers(0, 40)}"
+            texts.append(" ".join(text + text[:30] * int(rng.integers(0, 3))))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    for counted in (False, True):
+        bags = []
+        for t in texts:
+            w = t.split()
+            bag = Counter(tuple(w[k:k + 5]) for k in range(len(w) - 4))
+            bags.append(bag if counted else Counter(dict.fromkeys(bag, 1)))
+        root = list(range(len(texts)))
+
+        def find(i):
+            return i if root[i] == i else find(root[i])
+
+        for i, a in enumerate(bags):
+            for j in range(i):
+                if (a & bags[j]).total() >= 0.8 * (a | bags[j]).total():
+                    low, high = sorted((find(i), find(j)))
+                    root[high] = low
+        got = {r["id"]: r["group"] for r in near_text.near_duplicate_groups(frame, counted=counted).collect()}
+        assert got == {i: find(i) for i in range(len(texts))}
+
+
+def test_extra_columns_keep_their_names_and_values(spark):
+    rows = [(1, "one two three four five six", 7, 8, 9), (1, "one two three four five six", 6, 8, 9), (None, "x", 1, 2, 3)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, kept_id int, digest int, row int")
+    assert sorted(map(tuple, near_text.without_near_duplicates(frame).collect()), key=str) == sorted([rows[1], rows[2]], key=str)
