@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postcast.llm.storage import written
-from postcast.llm.textscan import LOWER, WordScanner, mix, slices, text_buffer
+from postcast.llm.textscan import LOWER, PIECE_BYTES, WordScanner, mix, slices, text_buffer
 
 LEAST_COUNT = 10
 LONGEST = 3
@@ -32,7 +32,9 @@ PER_LANGUAGE = 2_000
 UNKNOWN_LANGUAGE = "und"
 
 # Words indexed at once. A single longer text is indexed whole.
-SHARD_WORDS = 500_000
+SHARD_WORDS = 250_000
+# Phrases handed on at once: both ends hold a batch in memory.
+BATCH_ROWS = 1 << 15
 # Bits of the bitmap of frequent phrases: 8 MB, whatever the corpus.
 FILTER_BITS = 1 << 26
 _CHUNK_BITS = 1 << 15  # what Spark's bitmap functions put in a row
@@ -181,13 +183,20 @@ def phrase_counts(documents: DataFrame, length: int, filters: list, text: str =
     ``length`` words; ``filters`` holds a broadcast bitmap for each shorter length."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, scanner, bitmaps = Shard(), WordScanner(_ANY), [f.value for f in filters]
-        for batch in slices(batches, "text"):
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            phrases = shard.phrases(length, bitmaps, scanner)
+            for at in range(0, phrases.num_rows, BATCH_ROWS):
+                yield phrases.slice(at, BATCH_ROWS)
+
+        for batch in slices(batches, "text", PIECE_BYTES):
             shard.add(batch.column("lang"), batch.column("text"))
             if shard.size >= SHARD_WORDS:
-                yield shard.phrases(length, bitmaps, scanner)
+                yield from counted()
                 shard = Shard()
+                pa.default_memory_pool().release_unused()
         if shard.size:
-            yield shard.phrases(length, bitmaps, scanner)
+            yield from counted()
 
     rows = documents.select(F.coalesce(F.col(language).cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text).alias("text"))
     return rows.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
