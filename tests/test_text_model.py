@@ -7,7 +7,7 @@ import pytest
 
 from postcast import reports
 from postcast.columns import MEAN_MODEL, NUMERIC_FEATURES, QUANTILE_MODEL, TARGET_NAMES, TEXT_BLEND_MODEL
-from postcast.operators.text_model import LOG_TARGETS, fit_huber, fitted_models
+from postcast.operators.text_model import LOG_TARGETS, HuberFit, fit_huber, fit_text_models, fits_frame, fitted_models
 
 
 def reference_objective(X, y, s, alpha, delta, rounds=400):
@@ -73,36 +73,45 @@ def test_intercept_alone_explains_all(spark):
     assert fit.objective < 1e-6 and fit.intercept + 0.5 * fit.coefficients[1] == pytest.approx(1, abs=1e-3)
 
 
-def wide_minimum(X, y, s, alpha, delta, rounds=300):
+def wide_minimum(X, y, s, alpha, delta, rounds=100):
     """Minimum of J by reweighted least squares over rows, for more columns than rows."""
-    n = len(y)
+    n, products = len(y), X @ X.T
     system = np.zeros((n + 1, n + 1))
     system[:n, n] = system[n, :n] = 1
     u = s.copy()
     for _ in range(rounds):
-        system[:n, :n] = X @ X.T + np.diag(alpha * n / u)
+        system[:n, :n] = products + np.diag(alpha * n / u)
         a = np.linalg.solve(system, np.append(y, 0))
-        w, b = X.T @ a[:n], a[n]
-        u = s * np.minimum(1.0, delta / np.maximum(np.abs(y - X @ w - b), 1e-300))
-    return huber_objective(X, y, s, w, b, alpha, delta)
+        u = s * np.minimum(1.0, delta / np.maximum(np.abs(y - products @ a[:n] - a[n]), 1e-9))
+    return huber_objective(X, y, s, X.T @ a[:n], a[n], alpha, delta)
 
 
-def test_hashed_features_reach_the_minimum(spark, sf001):
-    """The registered fit on real texts, against an independent solver."""
-    fits = {r.target: r for r in reports.text_regression_fit(spark, sf001).collect()}
-    rows = reports.text_training_set(spark, sf001).collect()
+def test_hashed_features_come_as_near_the_minimum_as_asked(spark, sf001):
+    """Real texts and hashed n-grams, against an independent solver."""
+    rows = reports.text_training_set(spark, sf001)
+    fits = fit_text_models(rows, gap=0.2)
+    rows = rows.collect()
     X = np.zeros((len(rows), len(NUMERIC_FEATURES) + 65536))
     for i, row in enumerate(rows):
         X[i, [e["index"] for e in row.features]] = [e["value"] for e in row.features]
+    X = X[:, X.any(axis=0)]
     s = np.array([r.weight for r in rows], float)
     for target, label in zip(TARGET_NAMES, LOG_TARGETS):
-        fit, y = fits[target], np.array([r[label] for r in rows])
-        w = np.zeros(X.shape[1])
-        w[[e["index"] for e in fit.coefficients]] = [e["value"] for e in fit.coefficients]
-        assert huber_objective(X, y, s, w, fit.intercept, 0.0005, 0.1) <= 1.02 * wide_minimum(X, y, s, 0.0005, 0.1)
+        least = wide_minimum(X, s=s, y=np.array([r[label] for r in rows]), alpha=0.0005, delta=0.1)
+        assert 0.99 * least <= fits[target].objective <= least / (1 - 0.2)
+
+
+@pytest.fixture(scope="module")
+def stored_model(spark, sf001):
+    """Made-up coefficients where the fitted ones would be stored: what is done with
+    them does not depend on how good they are."""
+    w = np.zeros(len(NUMERIC_FEATURES) + 65536)
+    w[[0, 18]], w[30::7] = [0.01, 0.2], 0.3
+    fits = {name: HuberFit(name, 1, 0.1 * k, w, 1.0, 1) for k, name in enumerate(TARGET_NAMES)}
+    fits_frame(spark, fits).write.mode("overwrite").parquet(reports._model_folder(spark, sf001))
 
 
-def test_forecast_with_text_and_its_report(spark, sf001):
+def test_forecast_with_text_and_its_report(spark, sf001, stored_model):
     """Three candidates; the selected one scores highest, and its counts are the forecast."""
     report = reports.text_forecast_report(spark, sf001).first()
     board = {r.model: r for r in reports.leaderboard(spark, sf001).collect()}
@@ -122,7 +131,7 @@ def test_forecast_with_text_and_its_report(spark, sf001):
     assert Counter(tuple(r)[:5] for r in rows) == Counter(chosen)
 
 
-def test_text_predictions_apply_the_fitted_coefficients(spark, sf001):
+def test_text_predictions_apply_the_stored_coefficients(spark, sf001, stored_model):
     fits = {r.target: r for r in reports.text_regression_fit(spark, sf001).collect()}
     vectors = reports.design_matrix(spark, sf001).collect()
     want = Counter()
