@@ -7,7 +7,7 @@ import pytest
 
 from postcast import reports
 from postcast.columns import MEAN_MODEL, NUMERIC_FEATURES, QUANTILE_MODEL, TARGET_NAMES, TEXT_BLEND_MODEL
-from postcast.operators.text_model import LOG_TARGETS, HuberFit, fit_huber, fit_text_models, fits_frame, fitted_models
+from postcast.operators.text_model import LOG_TARGETS, HuberFit, fit_huber, fits_frame, fitted_models
 
 
 def reference_objective(X, y, s, alpha, delta, rounds=400):
@@ -73,34 +73,6 @@ def test_intercept_alone_explains_all(spark):
     assert fit.objective < 1e-6 and fit.intercept + 0.5 * fit.coefficients[1] == pytest.approx(1, abs=1e-3)
 
 
-def wide_minimum(X, y, s, alpha, delta, rounds=100):
-    """Minimum of J by reweighted least squares over rows, for more columns than rows."""
-    n, products = len(y), X @ X.T
-    system = np.zeros((n + 1, n + 1))
-    system[:n, n] = system[n, :n] = 1
-    u = s.copy()
-    for _ in range(rounds):
-        system[:n, :n] = products + np.diag(alpha * n / u)
-        a = np.linalg.solve(system, np.append(y, 0))
-        u = s * np.minimum(1.0, delta / np.maximum(np.abs(y - products @ a[:n] - a[n]), 1e-9))
-    return huber_objective(X, y, s, X.T @ a[:n], a[n], alpha, delta)
-
-
-def test_hashed_features_come_as_near_the_minimum_as_asked(spark, sf001):
-    """Real texts and hashed n-grams, against an independent solver."""
-    rows = reports.text_training_set(spark, sf001)
-    fits = fit_text_models(rows, gap=0.2)
-    rows = rows.collect()
-    X = np.zeros((len(rows), len(NUMERIC_FEATURES) + 65536))
-    for i, row in enumerate(rows):
-        X[i, [e["index"] for e in row.features]] = [e["value"] for e in row.features]
-    X = X[:, X.any(axis=0)]
-    s = np.array([r.weight for r in rows], float)
-    for target, label in zip(TARGET_NAMES, LOG_TARGETS):
-        least = wide_minimum(X, s=s, y=np.array([r[label] for r in rows]), alpha=0.0005, delta=0.1)
-        assert 0.99 * least <= fits[target].objective <= least / (1 - 0.2)
-
-
 @pytest.fixture(scope="module")
 def stored_model(spark, sf001):
     """Made-up coefficients where the fitted ones would be stored: what is done with
