@@ -17,16 +17,19 @@ state it starts from.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postcast.llm.language_id import held_out
-from postcast.llm.storage import written
+from postcast.llm.storage import scratch_tables, written
 from postcast.llm.textscan import NOT_SPACE, Words, WordScanner, slices
 
 DISCOUNT = 0.75  # taken from every count and given to what was not seen
@@ -35,6 +38,10 @@ DISCOUNT = 0.75  # taken from every count and given to what was not seen
 # most 2 / LEAST_SHARE of them, however large the corpus is.
 LEAST_SHARE = 2e-6
 
+# Parts that the states are split into, a power of two. More parts need less disk at a
+# time and read the training texts more often.
+PARTS = 4
+
 # Distinct pairs of words that a task counts before it hands them on.
 _FLUSH = 1 << 21
 
@@ -57,26 +64,42 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.
     return state[at], token[at], np.bincount(where, n, len(at)).astype(np.int64)
 
 
-def _count_arcs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of pairs of words, merged over the task as far as memory allows."""
+def _counted(texts: DataFrame, part: int | None = None) -> DataFrame:
+    """``state``, ``token`` and ``n`` of the pairs of words whose state is in ``part``; without
+    a part, how often each word occurs (its state is 0).
+
+    Counts are merged over a task as far as memory allows, before they are shuffled.
+    """
     def rows(state: np.ndarray, token: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
         whole = pa.RecordBatch.from_arrays([pa.array(state.view(np.int64)), pa.array(token.view(np.int64)), pa.array(n)], ["state", "token", "n"])
         for at in range(0, len(n), 1 << 16):
             yield whole.slice(at, 1 << 16)
 
-    scanner, parts, merged, waiting = WordScanner(NOT_SPACE), [], 0, 0
-    for batch in slices(batches, "text"):
-        _, state, token = _steps(scanner.scan(batch.column("text")))
-        parts.append(_merged([(state, token, np.ones(len(state), np.int64))]))
-        waiting += len(parts[-1][2])
-        if waiting > max(merged, _FLUSH // 4):
-            parts = [_merged(parts)]
-            merged, waiting = len(parts[0][2]), 0
-            if merged > _FLUSH:
-                yield from rows(*parts.pop())
-                merged = 0
-    if parts:
-        yield from rows(*_merged(parts))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scanner, parts, merged, waiting = WordScanner(NOT_SPACE), [], 0, 0
+        for batch in slices(batches, "text"):
+            _, state, token = _steps(scanner.scan(batch.column("text")))
+            if part is None:
+                state = np.zeros_like(token)
+            else:
+                here = _part(state) == part
+                state, token = state[here], token[here]
+            parts.append(_merged([(state, token, np.ones(len(state), np.int64))]))
+            waiting += len(parts[-1][2])
+            if waiting > max(merged, _FLUSH // 4):
+                parts = [_merged(parts)]
+                merged, waiting = len(parts[0][2]), 0
+                if merged > _FLUSH:
+                    yield from rows(*parts.pop())
+                    merged = 0
+        if parts:
+            yield from rows(*_merged(parts))
+
+    return texts.select("text").mapInArrow(run, "state long, token long, n long").groupBy("state", "token").agg(F.sum("n").alias("n"))
+
+
+def _part(state: np.ndarray) -> np.ndarray:
+    return state & np.uint64(PARTS - 1)
 
 
 def _arc_keys(state: np.ndarray, token: np.ndarray) -> np.ndarray:
@@ -88,25 +111,41 @@ def _arc_key(state: str, token: str) -> Column:
     return F.shiftleft(state, 1).bitwiseOR(F.shiftrightunsigned(state, 63)).bitwiseXOR(F.col(token))
 
 
-def learn_automaton(texts: DataFrame) -> tuple[DataFrame, int, int]:
-    """The automaton of all texts, its number of tokens and of distinct ones.
+class Automaton(NamedTuple):
+    """The tables of the automaton, one for each part of its states, the number of
+    tokens it was learned from and that of distinct ones.
 
-    The table has a row for each word (``seen`` is how often it occurs) and for each
+    A table has a row for each word (``seen`` is how often it occurs) and for each
     arc (``seen`` is null): ``key``, ``n`` and ``gain``. A word's gain is its log10
     probability without a history plus the weight of its failure arc.
     """
-    arcs = written(texts.select("text").mapInArrow(_count_arcs, "state long, token long, n long").groupBy("state", "token").agg(
-        F.sum("n").alias("n")), "language_model")
-    states = written(arcs.groupBy("state").agg(F.sum("n").alias("seen"), (DISCOUNT * F.count(F.lit(1))).alias("left")), "language_model")
-    tokens, distinct = states.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count(F.lit(1))).first()
-    alone = (F.col("seen") - DISCOUNT) / max(tokens, 1) + unseen_probability(tokens, distinct)
-    states = states.withColumn("alone", alone)
-    gains = arcs.join(states.select("state", "left"), "state").join(states.select(F.col("state").alias("token"), "alone"), "token").select(
-        _arc_key("state", "token").alias("key"), "n", F.lit(None).cast("long").alias("seen"),
-        F.log10(1 + (F.col("n") - DISCOUNT) / (F.col("left") * F.col("alone"))).alias("gain"))
-    words = states.select(F.col("state").alias("key"), F.col("seen").alias("n"), "seen",
-                          F.log10(F.col("alone") * F.col("left") / F.col("seen")).alias("gain"))
-    return written(words.union(gains), "language_model"), tokens, distinct
+
+    parts: list[DataFrame]
+    tokens: int
+    distinct: int
+
+
+def learn_automaton(texts: DataFrame, save: Callable[[DataFrame], DataFrame]) -> Automaton:
+    """The automaton of all texts; ``save`` stores its tables.
+
+    All arcs of a state are in one part. The parts are learned one after the other,
+    which bounds the disk that the pairs of words need on their way.
+    """
+    words = save(_counted(texts).select(F.col("token").alias("state"), F.col("n").alias("seen")))
+    tokens, distinct = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count(F.lit(1))).first()
+    words = words.withColumn("alone", (F.col("seen") - DISCOUNT) / max(tokens, 1) + unseen_probability(tokens, distinct))
+    parts = []
+    for part in range(PARTS):
+        with scratch_tables(texts.sparkSession, "language_model") as save_arcs:
+            arcs = save_arcs(_counted(texts, part))
+            states = save_arcs(arcs.groupBy("state").agg((DISCOUNT * F.count(F.lit(1))).alias("left")).join(words, "state"))
+            gains = arcs.join(states.select("state", "left"), "state").join(words.select(F.col("state").alias("token"), "alone"), "token").select(
+                _arc_key("state", "token").alias("key"), "n", F.lit(None).cast("long").alias("seen"),
+                F.log10(1 + (F.col("n") - DISCOUNT) / (F.col("left") * F.col("alone"))).cast("float").alias("gain"))
+            alone = states.select(F.col("state").alias("key"), F.col("seen").alias("n"), "seen",
+                                  F.log10(F.col("alone") * F.col("left") / F.col("seen")).cast("float").alias("gain"))
+            parts.append(save(alone.union(gains)))
+    return Automaton(parts, tokens, distinct)
 
 
 def unseen_probability(tokens: int, distinct: int) -> float:
@@ -123,9 +162,30 @@ def score_texts(documents: DataFrame, training: DataFrame, carry: list[str] | No
     log10 probabilities. A null text counts as empty: it is its end alone. Without
     any training text every token is the one unseen word, and both scores are 0.
     """
-    automaton, tokens, distinct = learn_automaton(training)
-    often = automaton.where(F.col("n") >= LEAST_SHARE * tokens).select("key", F.coalesce("seen", F.lit(0)).alias("seen"), "gain").toPandas().sort_values("key")
+    spark = documents.sparkSession
+    with scratch_tables(spark, "language_model") as save:
+        automaton, tokens, distinct = learn_automaton(training, save)
+        often = pd.concat([part.where(F.col("n") >= LEAST_SHARE * tokens).select("key", F.coalesce("seen", F.lit(0)).alias("seen"), "gain").toPandas()
+                           for part in automaton]).sort_values("key")
+        steps = save(_walked(documents, often, carry))
+        rare = [save(steps.select("at", F.explode(f"rare_{k}").alias("key")).join(part, "key").groupBy("at").agg(
+            F.count("seen").alias("more_known"), F.sum(F.log10(F.coalesce("seen", F.lit(0)) + 1)).alias("more_base"),
+            F.sum(F.col("gain").cast("double")).alias("more_gain"))) for k, part in enumerate(automaton)]
+        more = reduce(DataFrame.union, rare).groupBy("at").agg(*[F.sum(c).alias(c) for c in ("more_known", "more_base", "more_gain")])
+        n_known = F.col("known") + F.coalesce("more_known", F.lit(0))
+        unseen = float(np.log10(unseen_probability(tokens, distinct)))
+        scored = steps.drop(*[f"rare_{k}" for k in range(PARTS)]).join(more, "at", "left").select(
+            "row", "n_tokens", n_known.alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+            (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),
+            (F.col("gain") + F.coalesce("more_gain", F.lit(0.0)) + (F.col("n_tokens") - n_known) * unseen).alias("score"))
+        return written(scored, "language_model")
+
+
+def _walked(documents: DataFrame, often: pd.DataFrame, carry: list[str] | None) -> DataFrame:
+    """Per document, numbered by ``at``: its tokens, what the frequent words and arcs in
+    ``often`` add, and for each part of the automaton the keys to look up there."""
     shared = documents.sparkSession.sparkContext.broadcast(cloudpickle.dumps(tuple(often[c].to_numpy() for c in ("key", "seen", "gain"))))
+    lists = [f"rare_{k}" for k in range(PARTS)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, seen, gain = cloudpickle.loads(shared.value)
@@ -134,29 +194,24 @@ def score_texts(documents: DataFrame, training: DataFrame, carry: list[str] | No
             n = batch.num_rows
             row, state, token = _steps(scanner.scan(batch.column("text")))
             length = np.bincount(row, minlength=n)
-            key, row = np.concatenate([state, _arc_keys(state, token)]).view(np.int64), np.concatenate([row, row])
+            key, row, part = np.concatenate([state, _arc_keys(state, token)]).view(np.int64), np.concatenate([row, row]), np.tile(_part(state), 2)
             at = np.minimum(np.searchsorted(known, key), max(len(known) - 1, 0))
             hit = known[at] == key if len(known) else np.zeros(len(key), bool)
-            here, at, rest, key = row[hit], at[hit], row[~hit], key[~hit]
-            key = key[np.argsort(rest, kind="stable")]
-            offsets = np.concatenate([[0], np.cumsum(np.bincount(rest, minlength=n))])
+            here, at, rest, key, part = row[hit], at[hit], row[~hit], key[~hit], part[~hit]
+            order = np.argsort(rest, kind="stable")
+            rest, key, part = rest[order], key[order], part[order]
+            rare = []
+            for k in range(PARTS):
+                offsets = np.concatenate([[0], np.cumsum(np.bincount(rest[part == k], minlength=n))])
+                rare.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(key[part == k])))
             yield pa.RecordBatch.from_arrays([
                 batch.column("row"), pa.array(length, pa.int64()), pa.array(np.bincount(here[seen[at] > 0], minlength=n), pa.int64()),
-                pa.array(np.bincount(here, base[at], n), pa.float64()), pa.array(np.bincount(here, gain[at], n), pa.float64()),
-                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(key)),
-            ], ["row", "n_tokens", "known", "base", "gain", "rare"])
+                pa.array(np.bincount(here, base[at], n), pa.float64()), pa.array(np.bincount(here, gain[at], n), pa.float64()), *rare,
+            ], ["row", "n_tokens", "known", "base", "gain", *lists])
 
     rows = documents.select(F.struct(*(carry or documents.columns)).alias("row"), "text")
-    scored = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, n_tokens long, known long, base double, gain double, rare array<long>")
-    scored = written(scored.withColumn("at", F.monotonically_increasing_id()), "language_model")
-    rare = scored.select("at", F.explode("rare").alias("key")).join(automaton, "key").groupBy("at").agg(
-        F.count("seen").alias("more_known"), F.sum(F.log10(F.coalesce("seen", F.lit(0)) + 1)).alias("more_base"), F.sum("gain").alias("more_gain"))
-    n_known = F.col("known") + F.coalesce("more_known", F.lit(0))
-    unseen = float(np.log10(unseen_probability(tokens, distinct)))
-    return scored.join(rare, "at", "left").select(
-        "row", "n_tokens", n_known.alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),
-        (F.col("gain") + F.coalesce("more_gain", F.lit(0.0)) + (F.col("n_tokens") - n_known) * unseen).alias("score"))
+    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, n_tokens long, known long, base double, gain double, " + ", ".join(
+        f"{c} array<long>" for c in lists)).withColumn("at", F.monotonically_increasing_id())
 
 
 def language_model_report(documents: DataFrame) -> DataFrame:
