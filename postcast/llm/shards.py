@@ -2,7 +2,7 @@
 
 Proportional stratified interleaving: the documents of each source are put in a
 seeded random order, each gets its fractional rank there, and all are sorted by
-that rank. Every stretch of the result then holds the sources in the corpus's
+that rank. A random offset per source keeps small sources from meeting at one rank. Every stretch of the result then holds the sources in the corpus's
 proportions, and cutting it into equal stretches gives the shards.
 """
 
@@ -33,7 +33,7 @@ def sharded(documents: DataFrame, carry: list[str], shards: int = SHARDS, seed:
     n = documents.count()
     pieces = slice_count(n, slice_rows)
     first = ranked(rows.withColumn("part", F.floor(F.col("draw") * pieces)), "origin", ["part"], [F.col("draw"), F.col("tie")])
-    fraction = (F.col("rank") + 0.5) / F.col("group_rows")
+    fraction = (F.col("rank") + hashed_unit(seed + 1, F.col("origin"))) / F.col("group_rows")
     first = written(first.select("row", "origin", fraction.alias("fraction"), F.col("rank").alias("turn")), "shards")
     placed = ranked(first.withColumn("part", F.floor(F.col("fraction") * pieces)).withColumn("all", F.lit(0)),
                     "all", ["part"], [F.col("fraction"), F.col("origin"), F.col("turn")])
