@@ -6,7 +6,9 @@ documents these expectations are summed up, one random offset is added, and a
 document is taken once for every whole number its sum crosses. The number of
 copies is then the expected one rounded up or down, and the total is exact to
 one document. Documents stand in order of length (in classes), so long and short
-ones are taken alike and the words come out near the target too.
+ones are taken alike and the words come out near the target too. In a small source a
+few long documents decide the words, so of several random offsets the one that comes
+nearest to the target is used.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ WEIGHTS = (5.0, 2.0, 1.0)  # of the sources in order, repeating
 TOTAL_SHARE = 1.5  # words of the mix over words of the corpus
 MOST_COPIES = 2.0
 
+OFFSETS = 32  # tried for each source
+
 # Lengths within a class differ by less than a twentieth.
 CLASSES_PER_DOUBLING = 16
 
@@ -73,9 +77,15 @@ def mixed(facts: DataFrame, carry: list[str], seed: int = 0, key: str = "doc_id"
         "part", F.floor(F.col("draw") * pieces))
     rows = ranked(rows, "origin", ["length", "part"], [F.col("size"), F.col("draw"), F.col("tie")], targets)
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = hashed_unit(seed + 1, F.col("origin"))
-    crossed = F.floor((F.col("rank") + 1) * expected + offset) - F.floor(F.col("rank") * expected + offset)
-    return rows.select("row", "size", "source_size", "target", crossed.alias("copies"))
+    rows = written(rows.select("row", "origin", "size", "source_size", "target", "rank", expected.alias("expected")), "mixing")
+
+    def crossed(offset: Column) -> Column:
+        return F.floor((F.col("rank") + 1) * F.col("expected") + offset) - F.floor(F.col("rank") * F.col("expected") + offset)
+
+    offsets = [hashed_unit(seed + k, F.col("origin")) for k in range(1, OFFSETS + 1)]
+    nearest = rows.groupBy("origin").agg(F.array_min(F.array(*[
+        F.struct(F.abs(F.sum(F.col("size") * crossed(o)) - F.max("target")).alias("miss"), o.alias("offset")) for o in offsets]))["offset"].alias("offset"))
+    return rows.join(nearest, "origin").select("row", "size", "source_size", "target", crossed(F.col("offset")).alias("copies"))
 
 
 def mixed_documents(documents: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:

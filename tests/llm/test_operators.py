@@ -125,6 +125,20 @@ def test_shards_have_equal_counts_and_the_corpus_mixture(spark, docs, rows, empt
     assert shards.sharded_documents(empty).count() == 0
 
 
+def test_shards_spread_many_small_sources(spark):
+    frame = spark.range(3000).selectExpr("id as doc_id", "if(id < 1500, 'big', concat('s', id)) as source")
+    got = Counter(r.shard for r in shards.sharded(frame, ["doc_id"], shards=10).collect() if r.row.doc_id >= 1500)
+    assert all(100 <= got[s] <= 200 for s in range(10))
+
+
+def test_small_sources_with_long_documents_come_near_their_targets(spark):
+    # Twelve sources of 15 documents; the longest holds about a third of its source.
+    frame = spark.range(180).selectExpr("id as doc_id", "concat('s', id % 12) as source", "int(pow(1.5, id div 12)) * 10 + id as size")
+    got = mixing.mixed(frame, ["doc_id", "source"]).toPandas()
+    per = got.assign(source=[r["source"] for r in got.row], taken=got["size"] * got.copies).groupby("source").agg(taken=("taken", "sum"), target=("target", "first"))
+    assert (abs(per.taken / per.target - 1) < 0.15).all() and got.copies.between(0, 2).all()
+
+
 def test_mixture_reaches_its_targets(spark, docs, empty):
     facts = spark.range(3000).selectExpr("id as doc_id", "case when id % 3 = 0 then 'b' when id < 2000 then 'a' end as source", "id % 50 as size")
     got = mixing.mixed(facts, ["doc_id", "source"], slice_rows=200).toPandas()
