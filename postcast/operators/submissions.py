@@ -66,6 +66,14 @@ def verdicts(counts: DataFrame, truth: DataFrame) -> DataFrame:
     return per_run.select(RUN, *[F.col(c).cast("long").alias(c) for c in ["lines", *checks]], accepted.alias("accepted"))
 
 
+def scored_posts(counts: DataFrame, checked: DataFrame, validation: DataFrame) -> DataFrame:
+    """Every validation row with a mid beside the prediction of each accepted run, with
+    precision and weight."""
+    accepted = counts.join(checked.where("accepted").select(RUN), RUN, "left_semi")
+    truth = validation.where(F.col(MID).isNotNull()).select(UID, MID, *TARGETS)
+    return with_precision(truth.join(accepted.select(RUN, MID, *PREDICTIONS), MID))
+
+
 def run_scores(counts: DataFrame, validation: DataFrame) -> DataFrame:
     """Per run: acceptance and, for accepted runs, both weighted scores.
 
@@ -73,10 +81,7 @@ def run_scores(counts: DataFrame, validation: DataFrame) -> DataFrame:
     mid (an accepted run has exactly one). Refused runs get null scores.
     """
     checked = verdicts(counts, truth_posts(validation))
-    accepted = counts.join(checked.where("accepted").select(RUN), RUN, "left_semi")
-    truth = validation.where(F.col(MID).isNotNull()).select(MID, *TARGETS)
-    scored = with_precision(truth.join(accepted.select(RUN, MID, *PREDICTIONS), MID))
-    scores = scored.groupBy(RUN).agg(*score_aggregates(F.col("precision"), F.col("weight")))
+    scores = scored_posts(counts, checked, validation).groupBy(RUN).agg(*score_aggregates(F.col("precision"), F.col("weight")))
     return checked.select(RUN, "accepted").join(scores, RUN, "left").select(
         RUN, "accepted", "indicator_precision", "math_sign_precision", "passed_posts", "total_posts"
     )

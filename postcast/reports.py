@@ -20,6 +20,7 @@ from postcast.columns import (
     CONTENT,
     DEFAULT_BLEND_WEIGHT,
     DEFAULT_CUTOFF,
+    LABELLED_SCHEMA,
     MEAN_MODEL,
     MID,
     PREDICTIONS,
@@ -40,6 +41,7 @@ from postcast.operators.baselines import (
     with_quantile_prediction,
 )
 from postcast.operators.best_triple import BEST_TRIPLE_MODEL, with_best_triple
+from postcast.operators.comparison import compare_models as compare
 from postcast.operators.corrections import merge_versions
 from postcast.operators.folds import check_folds, fit_fold, fold_counts, validation_fold
 from postcast.operators.folds import recent_history as recent_slice
@@ -48,9 +50,11 @@ from postcast.operators.loading import load_labelled as load_labelled_posts
 from postcast.operators.loading import load_unlabelled as load_unlabelled_posts
 from postcast.operators.profiles import user_profile as profile_of
 from postcast.operators.profiles import user_quantiles
+from postcast.operators.sampling import author_sample as sample_authors
 from postcast.operators.scoring import candidate_columns, candidate_rows, score, with_precision
 from postcast.operators.scoring import leaderboard as board_of
 from postcast.operators.scoring import select_model as select_of
+from postcast.operators.signals import text_signal_lift as lift_of_signals
 from postcast.plans import grids, refresh, text_forecast
 from postcast.plans.forecast import author_predictions, export_forecast, final_predictions, forecast_with_delivery, run_forecast
 from postcast.plans.ingest import CURATED_COLUMNS, ingest
@@ -452,6 +456,16 @@ def score_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return submissions.score_submissions(_submitted(spark, data_dir), validation)
 
 
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of candidates and accepted runs: which one is better, and whether clearly so."""
+    _, fit, validation = _folds(spark, data_dir)
+    validation = validation.where(F.col(MID).isNotNull())
+    counts = submissions.post_line_counts(submissions.parse_submission_lines(read_table(spark, data_dir, SUBMISSION_TABLE)))
+    runs = submissions.scored_posts(counts, submissions.verdicts(counts, submissions.truth_posts(validation)), validation)
+    return compare(candidate_rows(validation, fit).select(UID, "model", "precision", "weight").union(
+        runs.select(UID, submissions.RUN, "precision", "weight")))
+
+
 def submission_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted runs ranked by indicator score."""
     return submissions.submission_leaderboard(score_submissions(spark, data_dir))
@@ -475,6 +489,21 @@ def template_text_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.template_text_share(labelled(spark, data_dir))
 
 
+def text_signal_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per emoticon and topic, the interactions of its posts against their authors' other posts."""
+    return lift_of_signals(labelled(spark, data_dir))
+
+
+def author_sample(spark: SparkSession, data_dir: str, key: str = "trial run") -> DataFrame:
+    """A tenth of all authors with their whole history and coded ids, also written as text
+    files that the forecast reads. To share a sample, pass a secret ``key``."""
+    sample = sample_authors(read_table(spark, data_dir, LABELLED_TABLE), read_table(spark, data_dir, UNLABELLED_TABLE), key)
+    folder = job_folder(spark, "author_sample", data_dir)
+    for name, schema in (("labelled", LABELLED_SCHEMA), ("unlabelled", UNLABELLED_SCHEMA)):
+        tsv.write_lines(tsv.posts_as_records(sample.where(F.col("set") == name), schema.names), "record", f"{folder}/{name}")
+    return sample
+
+
 def engagement_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean engagement and zero share of labelled posts by weekday and hour."""
     return audit.engagement_by_hour(labelled(spark, data_dir))

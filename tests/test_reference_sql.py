@@ -69,6 +69,8 @@ REPORTS = {
     "best_triple_baseline": reports.best_triple_baseline,
     "template_text_share": reports.template_text_share,
     "stream_forecast": reports.stream_forecast,
+    "compare_models": reports.compare_models,
+    "text_signal_lift": reports.text_signal_lift,
 }
 
 SQL = reference_sql()
