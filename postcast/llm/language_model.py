@@ -36,7 +36,7 @@ DISCOUNT = 0.75  # taken from every count and given to what was not seen
 
 # Arcs that make up this share of the corpus or more go to every task. There are at
 # most 2 / LEAST_SHARE of them, however large the corpus is.
-LEAST_SHARE = 2e-6
+LEAST_SHARE = 5e-7
 
 # Parts that the states are split into, a power of two. More parts need less disk at a
 # time and read the training texts more often.
