@@ -83,8 +83,9 @@ def mixed(facts: DataFrame, carry: list[str], seed: int = 0, key: str = "doc_id"
         return F.floor((F.col("rank") + 1) * F.col("expected") + offset) - F.floor(F.col("rank") * F.col("expected") + offset)
 
     offsets = [hashed_unit(seed + k, F.col("origin")) for k in range(1, OFFSETS + 1)]
-    nearest = rows.groupBy("origin").agg(F.array_min(F.array(*[
-        F.struct(F.abs(F.sum(F.col("size") * crossed(o)) - F.max("target")).alias("miss"), o.alias("offset")) for o in offsets]))["offset"].alias("offset"))
+    # Stored, so that its size is known before the join: a small table spares the rows a shuffle by source.
+    nearest = written(rows.groupBy("origin").agg(F.array_min(F.array(*[
+        F.struct(F.abs(F.sum(F.col("size") * crossed(o)) - F.max("target")).alias("miss"), o.alias("offset")) for o in offsets]))["offset"].alias("offset")), "mixing")
     return rows.join(nearest, "origin").select("row", "size", "source_size", "target", crossed(F.col("offset")).alias("copies"))
 
 
