@@ -194,6 +194,12 @@ def test_hashed_vectors_match_a_scalar_hash(spark):
             assert abs(sum(v * v for _, v in got[text]) - 1) < 1e-12
 
 
+def test_no_ngram_leaves_its_text_to_be_hashed(spark):
+    # Made-up rows; arrays of n-grams are several times as large as the texts.
+    df = spark.createDataFrame([("a😀股b",)], "content string")
+    assert "zip_with" not in hashed_text_vectors(df)._jdf.queryExecution().toString()
+
+
 def test_bucket_collisions_count_distinct_ngrams(spark):
     # Made-up texts: repeats count once, case and an emoji are told apart.
     texts = ["abab", "abab", "ABab", "a", "", "x  y", "😀a😀a"]
