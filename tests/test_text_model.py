@@ -119,6 +119,11 @@ def test_text_predictions_apply_the_stored_coefficients(spark, sf001, stored_mod
     assert sum((got - want).values()) <= 0.01 * len(vectors)
 
 
+def test_training_vectors_are_built_without_ngram_arrays(spark, sf001):
+    plan = reports.text_training_set(spark, sf001)._jdf.queryExecution().toString()
+    assert "zip_with" not in plan and "transform(" not in plan
+
+
 def test_planted_signal_is_recovered(spark, planted):
     w = fitted(spark, *planted).coefficients
     assert w[0] == pytest.approx(1.5, abs=0.05) and w[3] == pytest.approx(-0.7, abs=0.05)
