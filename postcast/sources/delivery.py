@@ -107,7 +107,8 @@ def line_states(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> Dat
     block_starts = _prefix_states(blocks, [FILE], "_block").select(
         FILE, "_block", F.col("_before_out").alias("_block_inside")
     )
-    joined = within.join(block_starts, [FILE, "_block"], "left")
+    # One small row per block: sent to every task, so the lines stay where they are.
+    joined = within.join(F.broadcast(block_starts), [FILE, "_block"], "left")
     inside = F.when(F.col("_block_inside"), F.col("_before_in")).otherwise(F.col("_before_out"))
     after = F.when(F.col("_block_inside"), F.col("_after_in")).otherwise(F.col("_after_out"))
     return joined.select(FILE, LINE_NO, LINE, "_block", inside.alias("_inside"), after.alias("_after"))
@@ -140,7 +141,7 @@ def assemble_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES,
         )
         .select(FILE, "_block", "_carried")
     )
-    orphans = multi.where(F.col("_first").isNull()).join(carried, [FILE, "_block"], "left").select(
+    orphans = multi.where(F.col("_first").isNull()).join(F.broadcast(carried), [FILE, "_block"], "left").select(
         FILE, LINE_NO, LINE, F.col("_carried").alias("_first")
     )
     placed = multi.where(F.col("_first").isNotNull()).select(FILE, LINE_NO, LINE, "_first").unionByName(orphans)
